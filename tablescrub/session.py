@@ -66,3 +66,28 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can address a local folder."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through the Hadoop file system (works on any cluster storage)."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
