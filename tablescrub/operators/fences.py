@@ -98,7 +98,7 @@ def fence_table(values: DataFrame, x: str, keys: Sequence[str] = (), *, side: st
     user_keys = list(keys)
     values, keys = with_group_keys(values, user_keys)
     kcols = [F.col(quoted(k)) for k in keys]
-    narrow = values.select(*kcols, F.col(quoted(x)).alias("_x")).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = values.select(*kcols, nan_to_null(F.col(quoted(x))).alias("_x"))
     q = quartiles(narrow, "_x", keys, exact=exact, accuracy=accuracy)
     joined = join_on_keys(narrow, q, keys)
     xs, q1, q3 = F.col("_x"), F.col("q1"), F.col("q3")

@@ -7,8 +7,9 @@ Spark's ``percentile_disc`` keeps every distinct value of a group in memory,
 which does not survive a continuous column of billions of rows. Instead, exact
 ranks are found by narrowing:
 
-1. One grouped aggregate gives ``m`` and a quantile sketch (``percentile_approx``)
-   evaluated on a fine grid of probabilities.
+1. One grouped aggregate gives ``m``. A group of at most ``window_rows`` values
+   goes straight to step 4; a larger one gets a quantile sketch
+   (``percentile_approx``) evaluated on a fine grid of probabilities.
 2. The grid points around each target rank bound a candidate interval; one
    counting pass gives the exact number of values below and inside it.
 3. While an interval still holds more than ``window_rows`` values, the sketch and
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from tablescrub.operators.keys import join_on_keys, quoted, with_group_keys
 
 GRID = 1000
-SKETCH_ACCURACY = 20000
+SKETCH_ACCURACY = 5000
 WINDOW_ROWS = 100_000
 MAX_ROUNDS = 24
 
@@ -61,24 +62,27 @@ def exact_quantiles(values: DataFrame, x: str, keys: Sequence[str] = (),
     values, keys = with_group_keys(values, user_keys)
     kcols = [F.col(quoted(k)) for k in keys]
     base = (values.select(*kcols, F.col(quoted(x)).cast("double").alias("_x"))
-            .where(F.col("_x").isNotNull())
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .where(F.col("_x").isNotNull()))
     grid_probs = [i / grid for i in range(grid + 1)]
-    stats = (base.groupBy(*kcols)
-             .agg(F.count(F.lit(1)).alias("_m"),
-                  F.percentile_approx("_x", grid_probs, accuracy).alias("_sk"))
+    stats = (base.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_m"))
              .persist(StorageLevel.MEMORY_AND_DISK))
     targets = F.explode(F.array(*[
         F.struct(F.lit(i).alias("_tid"),
                  F.greatest(F.lit(1), F.ceil(F.lit(float(p)) * F.col("_m"))).cast("long").alias("_r"))
         for i, p in enumerate(probs)]))
-    state = (stats.select(*kcols, "_m", "_sk", targets.alias("_t"))
-             .select(*kcols, "_sk", "_t._tid", "_t._r", F.col("_m").alias("_size"),
+    state = (stats.select(*kcols, "_m", targets.alias("_t"))
+             .select(*kcols, "_t._tid", "_t._r", F.col("_m").alias("_size"),
                      F.lit(-_INF).alias("_cl"), F.lit(_INF).alias("_ch")))
-    state = state.select("*", *_bracket("_sk", "_r", "_size", grid)).drop("_sk")
-    tkeys = keys + ["_tid"]
-
     needs_narrowing = stats.where(F.col("_m") > window_rows).limit(1).count() > 0
+    if needs_narrowing:
+        # Only groups too large to rank directly pay for a sketch.
+        sketch = (join_on_keys(base, stats.where(F.col("_m") > window_rows).select(*kcols), keys)
+                  .groupBy(*kcols).agg(F.percentile_approx("_x", grid_probs, accuracy).alias("_sk")))
+        state = join_on_keys(state, sketch, keys, "left")
+        lo, hi = _bracket("_sk", "_r", "_size", grid)
+        state = state.select("*", F.coalesce(lo, F.col("_cl")).alias("_lo"),
+                             F.coalesce(hi, F.col("_ch")).alias("_hi")).drop("_sk")
+    tkeys = keys + ["_tid"]
     held: list[DataFrame] = []
     rounds = 0
     while needs_narrowing:

@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "tablescrub",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", conf.pop("driver_memory", "8g"))
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
@@ -91,3 +92,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file (not a folder), through the Hadoop file system."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
