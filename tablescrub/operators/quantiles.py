@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescrub.operators.keys import join_on_keys, quoted, with_group_keys
+from tablescrub.session import checkpoint_root
 
 GRID = 1000
 SKETCH_ACCURACY = 5000
@@ -49,6 +50,13 @@ def _bracket(sketch: str, rank: str, size: str, grid: int):
             F.element_at(F.col(sketch), ihi + 1).alias("_hi"))
 
 
+def _inside(x: str):
+    """Whether ``x`` lies in the interval ``_cl .. _ch``; ``_xl`` / ``_xh`` exclude an end."""
+    v, cl, ch = F.col(x), F.col("_cl"), F.col("_ch")
+    return (((v > cl) | ((v == cl) & ~F.col("_xl")))
+            & ((v < ch) | ((v == ch) & ~F.col("_xh"))))
+
+
 def exact_quantiles(values: DataFrame, x: str, keys: Sequence[str] = (),
                     probs: Sequence[float] = (0.25, 0.75), *, grid: int = GRID,
                     accuracy: int = SKETCH_ACCURACY, window_rows: int = WINDOW_ROWS,
@@ -83,58 +91,69 @@ def exact_quantiles(values: DataFrame, x: str, keys: Sequence[str] = (),
         state = state.select("*", F.coalesce(lo, F.col("_cl")).alias("_lo"),
                              F.coalesce(hi, F.col("_ch")).alias("_hi")).drop("_sk")
     tkeys = keys + ["_tid"]
-    held: list[DataFrame] = []
+    tcols = [F.col(quoted(k)) for k in tkeys]
+    state = state.select("*", F.lit(False).alias("_xl"), F.lit(False).alias("_xh"))
     rounds = 0
     while needs_narrowing:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError("exact quantile narrowing did not converge")
-        inside = F.col("_x").between(F.col("_cl"), F.col("_ch"))
-        counts = (join_on_keys(base, state.select(*tkeys, "_cl", "_ch", "_lo", "_hi"), keys)
-                  .where(inside)
-                  .groupBy(*[F.col(quoted(k)) for k in tkeys])
+        counts = (join_on_keys(base, state.select(*tkeys, "_cl", "_ch", "_xl", "_xh", "_lo", "_hi"),
+                               keys)
+                  .where(_inside("_x"))
+                  .groupBy(*tcols)
                   .agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_b"),
                        F.count_if(F.col("_x") <= F.col("_lo")).alias("_w"),
                        F.count_if(F.col("_x") < F.col("_hi")).alias("_v"),
                        F.count_if(F.col("_x") <= F.col("_hi")).alias("_u")))
         s = join_on_keys(state, counts, tkeys)
-        contained = (F.col("_b") < F.col("_r")) & (F.col("_r") <= F.col("_u"))
-        lower = F.col("_r") <= F.col("_b")
+        # Five zones around the sketch bracket: below lo, equal to lo, strictly between,
+        # equal to hi, above hi. lo and hi are observed values of the interval, so every
+        # zone but "equal" drops at least their copies and every round makes progress,
+        # even when a single value fills most of the interval.
+        r, b, w, v, u = (F.col(c) for c in ("_r", "_b", "_w", "_v", "_u"))
+        below, at_lo, between, at_hi = r <= b, r <= w, r <= v, r <= u
+
+        def pick(*choices):
+            expr = F.when(below, choices[0]).when(at_lo, choices[1]).when(between, choices[2])
+            return expr.when(at_hi, choices[3]).otherwise(choices[4])
+
+        cl, ch, lo, hi, size = (F.col(c) for c in ("_cl", "_ch", "_lo", "_hi", "_size"))
+        xl, xh, yes, no = F.col("_xl"), F.col("_xh"), F.lit(True), F.lit(False)
         s = s.select(
-            *[F.col(quoted(k)) for k in tkeys],
-            F.when(contained, F.col("_r") - F.col("_b")).when(lower, F.col("_r"))
-             .otherwise(F.col("_r") - F.col("_v")).alias("_r"),
-            F.when(contained, F.col("_u") - F.col("_b")).when(lower, F.col("_w"))
-             .otherwise(F.col("_size") - F.col("_v")).alias("_size"),
-            F.when(contained, F.col("_lo")).when(lower, F.col("_cl"))
-             .otherwise(F.col("_hi")).alias("_cl"),
-            F.when(contained, F.col("_hi")).when(lower, F.col("_lo"))
-             .otherwise(F.col("_ch")).alias("_ch"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(s)
+            *tcols,
+            pick(r, r - b, r - w, r - v, r - u).alias("_r"),
+            pick(b, w - b, v - w, u - v, size - u).alias("_size"),
+            pick(cl, lo, lo, hi, hi).alias("_cl"),
+            pick(lo, lo, hi, hi, ch).alias("_ch"),
+            pick(xl, no, yes, no, yes).alias("_xl"),
+            pick(yes, no, yes, no, xh).alias("_xh"),
+        )
+        # One row per (group, quantile): checkpointing it keeps every round's plan
+        # as shallow as the first instead of nesting all earlier rounds.
+        checkpoint_root(values.sparkSession)
+        s = s.checkpoint(eager=True)
         open_ = (F.col("_size") > window_rows) & (F.col("_cl") < F.col("_ch"))
         if s.where(open_).limit(1).count() == 0:
             state = s
             break
-        sketch = (join_on_keys(base, s.where(open_).select(*tkeys, "_cl", "_ch"), keys)
-                  .where(F.col("_x").between(F.col("_cl"), F.col("_ch")))
-                  .groupBy(*[F.col(quoted(k)) for k in tkeys])
+        sketch = (join_on_keys(base, s.where(open_).select(*tkeys, "_cl", "_ch", "_xl", "_xh"), keys)
+                  .where(_inside("_x"))
+                  .groupBy(*tcols)
                   .agg(F.percentile_approx("_x", grid_probs, accuracy).alias("_sk")))
         s2 = join_on_keys(s, sketch, tkeys, "left")
         lo, hi = _bracket("_sk", "_r", "_size", grid)
-        state = s2.select(*[F.col(quoted(k)) for k in tkeys], "_r", "_size", "_cl", "_ch",
+        state = s2.select(*tcols, "_r", "_size", "_cl", "_ch", "_xl", "_xh",
                           F.coalesce(lo, F.col("_cl")).alias("_lo"),
                           F.coalesce(hi, F.col("_ch")).alias("_hi"))
 
-    settled = state.where(F.col("_cl") == F.col("_ch")).select(
-        *[F.col(quoted(k)) for k in tkeys], F.col("_cl").alias("_q"))
-    open_targets = state.where(~(F.col("_cl") == F.col("_ch"))).select(*tkeys, "_r", "_cl", "_ch")
+    settled = state.where(F.col("_cl") == F.col("_ch")).select(*tcols, F.col("_cl").alias("_q"))
+    open_targets = state.where(~(F.col("_cl") == F.col("_ch"))).select(*tkeys, "_r", "_cl", "_ch",
+                                                                        "_xl", "_xh")
     ranked = (join_on_keys(base, open_targets, keys)
-              .where(F.col("_x").between(F.col("_cl"), F.col("_ch")))
-              .withColumn("_rn", F.row_number().over(
-                  Window.partitionBy(*[F.col(quoted(k)) for k in tkeys]).orderBy("_x"))))
-    picked = ranked.where(F.col("_rn") == F.col("_r")).select(
-        *[F.col(quoted(k)) for k in tkeys], F.col("_x").alias("_q"))
+              .where(_inside("_x"))
+              .withColumn("_rn", F.row_number().over(Window.partitionBy(*tcols).orderBy("_x"))))
+    picked = ranked.where(F.col("_rn") == F.col("_r")).select(*tcols, F.col("_x").alias("_q"))
     chosen = settled.unionByName(picked)
     wide = chosen.groupBy(*kcols).agg(*[
         F.max(F.when(F.col("_tid") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))])
