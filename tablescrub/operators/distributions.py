@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tablescrub.functions import special
 from tablescrub.functions.numeric import finite_or_null
 from tablescrub.functions.text import as_col
-from tablescrub.operators.keys import join_on_keys, quoted, with_group_keys
+from tablescrub.operators.keys import broadcast_if_small, join_on_keys, quoted, with_group_keys
 
 FAMILIES = ("normal", "beta", "gamma")
 LOWER_P, UPPER_P = 0.01, 0.99
@@ -199,8 +199,8 @@ def distribution_outliers(df: DataFrame, value: str | Column, *, keys: Sequence[
     data, gkeys = with_group_keys(df.withColumn("_dx", finite_or_null(as_col(value))), user_keys)
     if not user_keys:
         best = best.withColumn(gkeys[0], F.lit(0))
-    joined = join_on_keys(data, F.broadcast(best.select(*[quoted(k) for k in gkeys], "family",
-                                                        "lower_q", "upper_q")), gkeys)
+    joined = join_on_keys(data, broadcast_if_small(best.select(*[quoted(k) for k in gkeys], "family",
+                                                               "lower_q", "upper_q")), gkeys)
     out = joined.where((F.col("_dx") < F.col("lower_q")) | (F.col("_dx") > F.col("upper_q"))).drop("_dx")
     if not user_keys:
         out = out.drop(gkeys[0])

@@ -35,3 +35,18 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     right = right.select(*[F.col(quoted(c)).alias(renamed.get(c, c)) for c in right.columns])
     cond = [left[quoted(k)].eqNullSafe(right[renamed[k]]) for k in keys]
     return left.join(right, cond, how).drop(*renamed.values())
+
+
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       n_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Per-group parameter tables (fences, fits, centres) have one row per group, and the
+    number of groups grows with the data; past the bound the join falls back to a
+    shuffle join. ``n_rows`` skips the count when the caller already knows it.
+    """
+    n = n_rows if n_rows is not None else df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
