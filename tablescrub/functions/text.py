@@ -59,19 +59,33 @@ def parse_numeric_text(c: str | Column, mode: str = "safe") -> Column:
     prefix (``.5`` is 0.5) and accepts only a plain decimal with optional exponent.
     Anything else is null.
     """
-    text = as_col(c)
-    no_commas = F.regexp_replace(text, GROUP_COMMAS, "$1")
-    core = F.regexp_replace(no_commas, EDGE_SYMBOLS, "")
-    if mode == "strip":
+    if mode not in ("safe", "strip"):
+        raise ValueError(f"unknown mode {mode!r}; use 'safe' or 'strip'")
+
+    def from_core(core: Column) -> Column:
         unsuffixed = F.regexp_replace(core, "[dDfF]$", "")
         return (F.when(core.rlike(LOOSE_DECIMAL), unsuffixed.try_cast("double"))
                 .when(core.rlike(SPECIAL_NUMBER), core.try_cast("double")))
-    if mode != "safe":
-        raise ValueError(f"unknown mode {mode!r}; use 'safe' or 'strip'")
-    prefix = F.regexp_extract(no_commas, LEADING_SYMBOLS, 1)
-    body = F.concat(F.when(prefix.endswith("."), F.lit(".")).otherwise(F.lit("")), core)
-    sign = F.when(prefix.contains("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
-    return F.when(body.rlike(PLAIN_DECIMAL), body.try_cast("double") * sign)
+
+    def from_parts(parts: Column) -> Column:
+        body, prefix = parts["body"], parts["prefix"]
+        sign = F.when(prefix.contains("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
+        return F.when(body.rlike(PLAIN_DECIMAL), body.try_cast("double") * sign)
+
+    def from_no_commas(no_commas: Column) -> Column:
+        core = F.regexp_replace(no_commas, EDGE_SYMBOLS, "")
+        if mode == "strip":
+            return _let(core, from_core)
+        prefix = F.regexp_extract(no_commas, LEADING_SYMBOLS, 1)
+        body = F.concat(F.when(prefix.endswith("."), F.lit(".")).otherwise(F.lit("")), core)
+        return _let(F.struct(body.alias("body"), prefix.alias("prefix")), from_parts)
+
+    return _let(F.regexp_replace(as_col(c), GROUP_COMMAS, "$1"), from_no_commas)
+
+
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def code_point_length(c: str | Column) -> Column:

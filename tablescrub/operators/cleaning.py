@@ -88,10 +88,12 @@ def numeric_text_profile(df: DataFrame, columns: Sequence[str] | None = None, *,
     src = df
     if sample_rows is not None:
         src = df.orderBy(*(order_by or cols)).limit(sample_rows)
+    # Parsed in a projection, where common subexpressions of the parse are computed once.
+    failed = src.select(*[parse_numeric_text(F.col(quoted(c)), mode).isNull().alias(f"_p{i}")
+                          for i, c in enumerate(cols)])
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.count_if(parse_numeric_text(F.col(quoted(c)), mode).isNull()).alias(f"_f{i}")
-             for i, c in enumerate(cols)]
-    row = src.agg(*aggs)
+    aggs += [F.count_if(F.col(f"_p{i}")).alias(f"_f{i}") for i in range(len(cols))]
+    row = failed.agg(*aggs)
     cells = F.explode(F.array(*[
         F.struct(F.lit(c).alias("col_name"), F.lit(i).alias("_pos"), F.col(f"_f{i}").alias("n_failed"))
         for i, c in enumerate(cols)]))
