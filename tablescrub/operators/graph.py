@@ -48,8 +48,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, max_rounds: int
                              F.least("src", "dst").alias("dst")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = (nxt.exceptAll(current).limit(1).count() > 0
-                   or current.exceptAll(nxt).limit(1).count() > 0)
+        # Both edge sets are distinct, so they differ exactly when an edge lacks a partner.
+        diff = (nxt.withColumn("_in_next", F.lit(True))
+                .join(current.withColumn("_in_current", F.lit(True)), ["src", "dst"], "full_outer")
+                .where(F.col("_in_next").isNull() | F.col("_in_current").isNull()))
+        changed = diff.limit(1).count() > 0
         current = nxt
         if not changed:
             break
