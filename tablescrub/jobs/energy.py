@@ -121,6 +121,16 @@ def equal_width_bins_site_eui(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.equal_width_bins(df, "site_eui").select(KEY, "site_eui", "bin")
 
 
+def histogram_outliers_site_eui(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose site energy intensity falls in an unusually sparse bin of 50 equal-width bins.
+
+    The histogram detector on its own: bins span the column's range, each row gets
+    its bin's row count, and the adaptive fence flags rows in bins that are too thin.
+    """
+    df = energy_reports(spark, data_dir).select(KEY, "site_eui")
+    return detectors.histogram_outliers(df, "site_eui").select(KEY, "site_eui", "bin", "n_same")
+
+
 def standardize_energy_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of every measure (null for null or NaN, 0 for a constant column)."""
     from tablescrub.operators.clustering import standardize
@@ -213,6 +223,24 @@ SELECT report_id, site_eui,
 FROM v, r
 """
 
+HISTOGRAM_OUTLIERS_SITE_EUI_SQL = """
+WITH v AS (SELECT report_id, site_eui, CASE WHEN isnan(site_eui) THEN NULL ELSE site_eui END AS x
+           FROM energy_reports),
+r AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+b AS (SELECT report_id, site_eui,
+             CAST(CASE WHEN hi = lo THEN 0 WHEN x >= hi THEN 49
+                  ELSE least(greatest(floor((x - lo) / ((hi - lo) / 50.0)), 0), 49) END AS INTEGER) AS bin
+      FROM v, r WHERE x IS NOT NULL),
+f AS (SELECT report_id, site_eui, bin, CAST(count(*) OVER (PARTITION BY bin) AS DOUBLE) AS c FROM b),
+q AS (SELECT quantile_disc(c, 0.25) AS q1, quantile_disc(c, 0.75) AS q3, count(*) AS n FROM f),
+m(t) AS (SELECT 1.5 + 0.5 * i FROM range(18) r(i)),
+k AS (SELECT m.t, count(*) FILTER (WHERE f.c < q.q1 - m.t * (q.q3 - q.q1)) AS k, any_value(q.n) AS n
+      FROM m, f, q GROUP BY m.t),
+pick AS (SELECT coalesce(min(t) FILTER (WHERE k * 50 <= n), 10.0) AS t FROM k)
+SELECT f.report_id, f.site_eui, f.bin, CAST(f.c AS BIGINT) AS n_same
+FROM f, q, pick WHERE f.c < q.q1 - pick.t * (q.q3 - q.q1)
+"""
+
 STANDARDIZE_ENERGY_REPORTS_SQL = """
 WITH v AS (SELECT report_id,
   CASE WHEN isnan(floor_area) THEN NULL ELSE floor_area END AS a,
