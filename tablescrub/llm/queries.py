@@ -9,10 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescrub.llm.chat import collapse_conversations
 from tablescrub.llm.columns import SPACED_WORD
 from tablescrub.llm.decontaminate import find_contamination
+from tablescrub.llm.licenses import find_licenses
+from tablescrub.llm.mixture import mix_sources
+from tablescrub.llm.page_text import extract_text
 from tablescrub.llm.repeats import remove_repeats
+from tablescrub.llm.rule_ensemble import score_quality
+from tablescrub.llm.rule_ledger import BASE, FULL, build_ledger, fails
 from tablescrub.llm.simhash import near_duplicates
+from tablescrub.llm.toxicity import fit_severity, rate_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +44,59 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                                span=13, one_in=20)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned quality score for each document; every fifth document by checksum is held out."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    labels = _table(spark, data_dir, "labels").where(remainder != 0)
+    scored = score_quality(_table(spark, data_dir, "documents"), labels, accept_from=0.3)
+    return scored.select("doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def document_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements and rule failures of each document, and what the base and full policies say."""
+    ledger = build_ledger(_table(spark, data_dir, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         fails(BASE).alias("base_failed"), (~fails(FULL)).alias("kept"), "failures")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected severity of toxic language in each document."""
+    documents = _table(spark, data_dir, "documents")
+    return rate_toxicity(documents, fit_severity(documents, _table(spark, data_dir, "labels")))
+
+
+#: Sources by what they hold; other sources belong to ``other``.
+DOMAINS = {"web": range(0, 5), "news": range(5, 10), "reference": range(10, 15), "forum": range(15, 20)}
+DOMAIN_WEIGHTS = {("web",): 4.0, ("news",): 2.0, ("reference",): 3.0, ("forum",): 1.0, ("web", "en"): 2.0}
+
+
+def draw_mixture(documents: DataFrame) -> DataFrame:
+    """Draws of half the corpus' tokens, shared out over domains, languages and sources."""
+    domain = F.lit("other")
+    for name, members in DOMAINS.items():
+        domain = F.when(F.col("source").isin([f"src{i}" for i in members]), name).otherwise(domain)
+    tree = documents.select("doc_id", "text", domain.alias("domain"), "lang", "source")
+    return mix_sources(tree, levels=["domain", "lang", "source"], weights=DOMAIN_WEIGHTS, budget_share=0.5)
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn for a training mixture, with the pass and the branch they were drawn for."""
+    return draw_mixture(_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    found = find_licenses(_table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def conversation_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations that are not the beginning of a longer one, rendered for training."""
+    return collapse_conversations(_table(spark, data_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))

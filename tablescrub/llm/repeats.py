@@ -19,7 +19,7 @@ written tables, so adaptive execution can split a passage that very many documen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -208,16 +208,18 @@ def _cut(width: int):
                 totals.append(len(spans))
                 removed.append(len(spans) - len(kept))
             yield pa.record_batch({"doc": batch.column("doc"), "text": pa.array(texts, pa.string()),
-                                   "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
+                                   "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+                                   "carried": batch.column("carried")})
     return run
 
 
-def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 13) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 13,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Cut every word that lies in a passage of ``width`` words an earlier document also holds.
 
     Returns ``id_col``, ``text`` (what is left, with its white space), ``n_words`` and
-    ``n_removed``, one row per input row. Other columns of ``docs`` are not read, so their
-    names cannot clash. Words are stretches without ASCII white space. Windows are judged on
+    ``n_removed``, then the columns named in ``carry``, one row per input row. Other columns
+    of ``docs`` are not read, so their names cannot clash. Words are stretches without ASCII white space. Windows are judged on
     the input: a passage is removed even if the earlier document loses it too.
 
     A null text stays null with no words. A text of fewer than ``width`` words stays whole.
@@ -225,8 +227,10 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     without an id is compared with nothing and stays whole. An empty table gives an empty result.
     """
     work = Workspace(docs.sparkSession, "repeats")
-    source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    known = source.where("doc IS NOT NULL AND text IS NOT NULL").withColumn("text", F.col("text").cast("binary"))
+    carried = F.struct(*[docs[c] for c in carry]) if carry else F.lit(None).cast("int")
+    source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), carried.alias("carried"))
+    known = (source.where("doc IS NOT NULL AND text IS NOT NULL")
+             .select("doc", F.col("text").cast("binary").alias("text")))
     doc_type = source.schema["doc"].dataType.simpleString()
 
     keys = work.keep(known.mapInArrow(_key_rows(width), f"key bigint, doc {doc_type}"), "keys")
@@ -242,6 +246,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     places = work.keep(windows.join(first, "window").where("doc > low")
                        .groupBy("doc").agg(F.collect_set("place").alias("places")), "places")
     work.drop("windows")
-    return (source.join(places, "doc", "left").select("doc", "text", "places")
-            .mapInArrow(_cut(width), f"doc {doc_type}, text string, n_words bigint, n_removed bigint")
-            .withColumnRenamed("doc", id_col))
+    carried_type = source.schema["carried"].dataType.simpleString()
+    cut = source.join(places, "doc", "left").select("doc", "text", "places", "carried").mapInArrow(
+        _cut(width), f"doc {doc_type}, text string, n_words bigint, n_removed bigint, carried {carried_type}")
+    return cut.select(F.col("doc").alias(id_col), "text", "n_words", "n_removed", *([F.col("carried.*")] if carry else []))
