@@ -25,6 +25,11 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(PLAIN_WORD), F.lit(0))
 
 
+def count_plain_words(text: Column) -> Column:
+    """How many words ``plain_words`` finds; upper-case letters need no lowering for that."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(PLAIN_WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60"))).cast("bigint")
+
+
 def positions(count: Column) -> Column:
     """``0 .. count - 1`` as an array, empty where ``count`` is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescrub.llm.columns import let, plain_words, positions
+from tablescrub.llm.columns import count_plain_words, let, plain_words, positions
 from tablescrub.llm.storage import Workspace
 from tablescrub.operators.keys import broadcast_if_small
 
@@ -106,7 +106,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
         hits.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans"),
                                 F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("item_ids"))
         .select("doc", F.size(covered).cast("bigint").alias("n_hit"), "item_ids"), "hits")
-    counted = source.select("doc", F.size(plain_words(F.col("text"))).cast("bigint").alias("n_words"))
+    counted = source.select("doc", count_plain_words(F.col("text")).alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))
     return counted.join(by_doc, "doc", "left").select(
         F.col("doc").alias(id_col), "n_words", n_hit.alias("n_hit"),
