@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescrub.llm.batches import text_slices
 from tablescrub.llm.storage import Workspace
 from tablescrub.operators.keys import broadcast_if_small
 
@@ -107,7 +108,7 @@ def _token(path: str, text: str) -> int:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (x for whole in batches for x in text_slices(whole, "html")):
         rows = []
         for i, html in enumerate(batch.column("html")):
             counts = Counter(_token(path, text) for path, article, text in page_blocks(html.as_py()) if not article)
@@ -136,7 +137,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (x for whole in batches for x in text_slices(whole, "html")):
         texts = []
         for html, template in zip(batch.column("html"), batch.column("template"), strict=True):
             blocks = page_blocks(html.as_py())

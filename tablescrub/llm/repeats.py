@@ -24,15 +24,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescrub.llm.batches import text_slices
 from tablescrub.llm.storage import Workspace
 
 ROUNDS = 2
-CHUNK_BYTES = 4_000_000
 
 _WORD = regex.compile(r"[^\x20\x09-\x0D]+")
 _FACTOR = 0x9E3779B97F4A7C15
@@ -133,18 +132,6 @@ def _window_keys(text: _Passages, width: int) -> tuple[np.ndarray, np.ndarray]:
     return windows, keys
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of about ``CHUNK_BYTES`` of text; a longer text is a slice of its own."""
-    begin = size = 0
-    for i, length in enumerate(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()):
-        size += length
-        if size >= CHUNK_BYTES:
-            yield batch.slice(begin, i + 1 - begin)
-            begin, size = i + 1, 0
-    if begin < batch.num_rows:
-        yield batch.slice(begin)
-
-
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -152,7 +139,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 def _key_rows(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _chunks(batch):
+            for part in text_slices(batch):
                 text = _Passages(part.column("text").to_pylist())
                 windows, keys = _window_keys(text, width)
                 owner = text.owner[windows]
@@ -165,7 +152,7 @@ def _key_rows(width: int):
 def _window_rows(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _chunks(batch):
+            for part in text_slices(batch):
                 text = _Passages(part.column("text").to_pylist())
                 windows, keys = _window_keys(text, width)
                 shared = part.column("keys")

@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescrub.llm.batches import text_slices
+from tablescrub.llm.storage import Workspace
+
 SAMPLE_ROWS = 20_000
 MAX_FEATURES = 5_000
 STEM_BYTES = 6
@@ -93,32 +96,29 @@ def fit_severity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
               .dropna().dropDuplicates(["doc"]).orderBy(F.xxhash64("doc"), "doc").limit(sample_rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [sorted(features(t)) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch({"doc": batch.column("doc"), "toxic": batch.column("toxic"),
+        for part in (x for batch in batches for x in text_slices(batch)):
+            found = [sorted(features(t)) for t in part.column("text").to_pylist()]
+            yield pa.record_batch({"doc": part.column("doc"), "toxic": part.column("toxic"),
                                    "features": pa.array(found, pa.list_(pa.binary()))})
 
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("binary").alias("text"))
     doc_type = source.schema["doc"].dataType.simpleString()
-    sample = (source.join(F.broadcast(chosen), "doc")
-              .mapInArrow(run, f"doc {doc_type}, toxic int, features array<binary>")).persist()
-    try:
-        sizes = dict(sample.groupBy("toxic").count().collect())
-        if not sizes.get(1) or not sizes.get(0):
-            return None
-        share = lambda k: (F.count_if(F.col("toxic") == k) + 0.5) / (sizes[k] + 1)
-        lift = F.log(share(1) / share(0))
-        vocabulary = (sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
-                      .agg(F.count("*").alias("n"), lift.alias("lift"), (F.abs(share(1) - share(0)) * F.abs(lift)).alias("gain"))
-                      .where("n >= 3").orderBy(F.desc("gain"), "feature").limit(MAX_FEATURES).collect())
-        index = {bytes(r.feature): i for i, r in enumerate(vocabulary)}
-        known = sample.select("doc", "toxic", F.explode_outer("features").alias("feature")).join(
-            F.broadcast(sample.sparkSession.createDataFrame([(r.feature, i) for i, r in enumerate(vocabulary)],
-                                                            "feature binary, i int")), "feature", "left")
-        table = known.groupBy("doc").agg(F.max("toxic").alias("toxic"), F.count("feature").alias("n"),
-                                         F.collect_set("i").alias("found")).orderBy("doc").toPandas()
-    finally:
-        sample.unpersist()
+    sample = Workspace(docs.sparkSession, "toxicity").keep(
+        source.join(F.broadcast(chosen), "doc").mapInArrow(run, f"doc {doc_type}, toxic int, features array<binary>"), "sample")
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    if not sizes.get(1) or not sizes.get(0):
+        return None
+    share = lambda k: (F.count_if(F.col("toxic") == k) + 0.5) / (sizes[k] + 1)
+    lift = F.log(share(1) / share(0))
+    vocabulary = (sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+                  .agg(F.count("*").alias("n"), lift.alias("lift"), (F.abs(share(1) - share(0)) * F.abs(lift)).alias("gain"))
+                  .where("n >= 3").orderBy(F.desc("gain"), "feature").limit(MAX_FEATURES).collect())
+    index = {bytes(r.feature): i for i, r in enumerate(vocabulary)}
+    numbers = sample.sparkSession.createDataFrame([(r.feature, i) for i, r in enumerate(vocabulary)], "feature binary, i int")
+    table = (sample.select("doc", "toxic", F.explode_outer("features").alias("feature"))
+             .join(F.broadcast(numbers), "feature", "left").groupBy("doc")
+             .agg(F.max("toxic").alias("toxic"), F.count("feature").alias("n"), F.collect_set("i").alias("found"))
+             .orderBy("doc").toPandas())
     found = [np.asarray(x, np.int64) for x in table["found"]]
     rows, cols = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
     strong = np.array([r.lift > 3 for r in vocabulary])
