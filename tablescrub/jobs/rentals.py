@@ -21,6 +21,8 @@ AMOUNTS = ("total_units", "gross_sqft", "est_gross_income", "gross_income_per_sq
            "expense_per_sqft", "net_operating_income", "full_market_value", "market_value_per_sqft",
            "comp_gross_sqft")
 # Other text columns.
+#: Columns that arrive as numbers.
+PLAIN_NUMBERS = ("year_built", "report_year", "latitude", "longitude")
 TEXT = ("bbl", "address", "neighborhood", "building_class")
 
 
@@ -120,7 +122,7 @@ def detect_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows repeat, so each cleaned row gets a generated ``rid``, materialised once.
     """
     cleaned = with_row_id(clean_rentals(rental_comps(spark, data_dir)), "rid")
-    found = pipelines.detect_table(cleaned, "rid", numeric=AMOUNTS, text=TEXT)
+    found = pipelines.detect_table(cleaned, "rid", numeric=[*AMOUNTS, *PLAIN_NUMBERS], text=TEXT)
     ids = cleaned.select("rid", *IDS)
     return found.join(ids, "rid").select("rid", *IDS, "col_name", "method", "score")
 

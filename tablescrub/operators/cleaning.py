@@ -73,23 +73,17 @@ def drop_disguised_missing(df: DataFrame, columns: Sequence[str] | None = None)
 
 
 def numeric_text_profile(df: DataFrame, columns: Sequence[str] | None = None, *,
-                         mode: str = "safe", threshold: float = PROMOTE_BELOW,
-                         sample_rows: int | None = None,
-                         order_by: Sequence[str] | None = None) -> DataFrame:
+                         mode: str = "safe", threshold: float = PROMOTE_BELOW) -> DataFrame:
     """Per text column: ``col_name, n_values, n_failed, fail_share, promote``.
 
-    All columns are profiled in one aggregate. ``sample_rows`` limits the profile to
-    the first rows by ``order_by``, for a repeatable sample; by default every row counts.
+    All columns are profiled over all rows, in one aggregate.
     """
     cols = list(columns) if columns is not None else string_columns(df)
     if not cols:
         return df.sparkSession.createDataFrame(
             [], "col_name string, n_values bigint, n_failed bigint, fail_share double, promote boolean")
-    src = df
-    if sample_rows is not None:
-        src = df.orderBy(*(order_by or cols)).limit(sample_rows)
     # Parsed in a projection, where common subexpressions of the parse are computed once.
-    failed = src.select(*[parse_numeric_text(F.col(quoted(c)), mode).isNull().alias(f"_p{i}")
+    failed = df.select(*[parse_numeric_text(F.col(quoted(c)), mode).isNull().alias(f"_p{i}")
                           for i, c in enumerate(cols)])
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.count_if(F.col(f"_p{i}")).alias(f"_f{i}") for i in range(len(cols))]
@@ -111,21 +105,9 @@ def promoted_columns(profile: DataFrame) -> list[str]:
     return [r["col_name"] for r in profile.collect() if r["promote"]]
 
 
-def coerce_numeric_columns(df: DataFrame, columns: Sequence[str] | None = None, *,
-                           mode: str = "safe", threshold: float = PROMOTE_BELOW,
-                           sample_rows: int | None = None) -> tuple[DataFrame, list[str]]:
-    """Replace each mostly numeric text column by its parsed doubles, in place."""
-    cols = list(columns) if columns is not None else string_columns(df)
-    promote = promoted_columns(numeric_text_profile(df, cols, mode=mode, threshold=threshold,
-                                                    sample_rows=sample_rows))
-    out = df.withColumns({c: parse_numeric_text(F.col(quoted(c)), mode) for c in promote}) \
-        if promote else df
-    return out, promote
-
-
 def clean_table(df: DataFrame, *, numeric_text: Sequence[str] | None = None,
                 mode: str = "safe", threshold: float = PROMOTE_BELOW,
-                require_numeric: bool = False, sample_rows: int | None = None) -> DataFrame:
+                require_numeric: bool = False) -> DataFrame:
     """Clean a raw table: drop nulls, repair numbers stored as text, drop disguised nulls.
 
     Text columns (or only ``numeric_text``) that are mostly numeric on the rows
@@ -136,9 +118,9 @@ def clean_table(df: DataFrame, *, numeric_text: Sequence[str] | None = None,
     """
     no_nulls = drop_null_rows(df)
     candidates = list(numeric_text) if numeric_text is not None else string_columns(df)
-    promote = promoted_columns(numeric_text_profile(
-        no_nulls, candidates, mode=mode, threshold=threshold,
-        sample_rows=sample_rows)) if candidates else []
+    profile = numeric_text_profile(no_nulls, candidates, mode=mode, threshold=threshold).collect() if candidates else []
+    # A table without complete rows has no value that fails, so it stops nothing.
+    promote = [r["col_name"] for r in profile if r["promote"] or (require_numeric and r["fail_share"] is None)]
     if require_numeric:
         missing = [c for c in candidates if c not in promote]
         if missing:

@@ -27,10 +27,13 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     """Equi-join on ``keys`` with null equal to null; the right side's keys are dropped.
 
     Spark plans null-safe equality as an ordinary equi-join key, so this is a hash or
-    sort-merge join (adaptive execution broadcasts a side that turns out small),
-    never a nested loop.
+    sort-merge join. With only the constant key there is no key left to join on. The right
+    side then holds the parameters of the one group that is the whole table, a few rows at
+    most, and is broadcast, so that large tables never meet in a Cartesian product.
     """
     keys = list(keys)
+    if keys == [ALL_ROWS_KEY]:
+        right = F.broadcast(right)
     renamed = {k: f"_rk{i}" for i, k in enumerate(keys)}
     right = right.select(*[F.col(quoted(c)).alias(renamed.get(c, c)) for c in right.columns])
     cond = [left[quoted(k)].eqNullSafe(right[renamed[k]]) for k in keys]

@@ -8,7 +8,6 @@ it is only created here when the session runs in local mode and has none.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,18 +56,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    fs, folder = _fs(spark, path)
+    fs.mkdirs(folder)
     return path
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can address a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

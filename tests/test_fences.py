@@ -109,9 +109,9 @@ def test_approx_quantiles_within_rank_error(spark):
 
 
 def test_iqr_flags_and_fixed_fence(spark):
-    # the four-row table: quartiles 8 and 11, so 20 lies beyond both fences
-    df = spark.createDataFrame([(1, 10), (2, 20), (3, 11), (4, 8)], "rid bigint, myint bigint")
-    flags = {r["rid"]: r["myint_o"] for r in fences.iqr_flags(df, ["myint"], ids=["rid"]).collect()}
-    assert flags == {1: False, 2: True, 3: False, 4: False}
-    assert [r["rid"] for r in fences.fixed_fence(df, "myint", 2.0).collect()] == [2]
-    assert fences.adaptive_fence(df, "myint").count() == 0
+    # Quartiles 30 and 34: 60 lies beyond both fences.
+    df = spark.createDataFrame([(1, 33), (2, 30), (3, 60), (4, 31), (5, 34)], "rid bigint, height bigint")
+    flags = {r["rid"]: r["height_o"] for r in fences.iqr_flags(df, ["height"], ids=["rid"]).collect()}
+    assert flags == {1: False, 2: False, 3: True, 4: False, 5: False}
+    assert [r["rid"] for r in fences.fixed_fence(df, "height", 2.0).collect()] == [3]
+    assert fences.adaptive_fence(df, "height").count() == 0

@@ -1,6 +1,5 @@
-import re
+import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tablescrub.functions.text import is_disguised_missing, nullify_disguised, parse_numeric_text
@@ -11,8 +10,8 @@ CASES = [
     ("1,5", 15.0, 15.0), ("1,2,,3", 123.0, 123.0), ("1e3", 1000.0, 1000.0),
     ("-1,200", 1200.0, -1200.0), ("$-3.50", 3.5, -3.5), ("-$3.50", 3.5, -3.5), (".5", 5.0, 0.5),
     ("3F", 3.0, None), ("1,,2", None, None), ("1_000", None, None), ("é5", None, None),
-    ("12 kg", None, None), ("2018-05-01", None, None), ("555,666,", 555666.0, 555666.0),
-    ("923,122,344.12", 923122344.12, 923122344.12), ("888$,444", None, None), (None, None, None),
+    ("12 kg", None, None), ("2018-05-01", None, None), ("31,407,", 31407.0, 31407.0),
+    ("7,040,218.65", 7040218.65, 7040218.65), ("61%,250", None, None), (None, None, None),
     ("", None, None), ("$", None, None),
 ]
 
@@ -32,22 +31,30 @@ def test_nan_parses_only_in_strip_mode(spark):
     assert r["a"] != r["a"] and r["b"] is None
 
 
-def _model_strip(text):
-    """Brute-force model of the comma and edge rule: digit-group commas go, edge symbols go."""
-    t = re.sub(r"(\d+,\d+)(,\d*)*", lambda m: m.group(0).replace(",", ""), text)
-    return re.sub(r"^\W+|\W+$", "", t)
+def _value_by_scan(text):
+    """The strip rule read one character at a time: a comma between two digits goes, and with
+    it every later comma of the same stretch of digits and commas; then symbols at both ends."""
+    kept, dropping = [], False
+    for i, char in enumerate(text):
+        if char == ",":
+            dropping = dropping or (text[i - 1:i].isdigit() and text[i + 1:i + 2].isdigit())
+            if dropping:
+                continue
+        elif not char.isdigit():
+            dropping = False
+        kept.append(char)
+    digits = [i for i, char in enumerate(kept) if char.isdigit()]
+    number = "".join(kept[digits[0]:digits[-1] + 1]) if digits else ""
+    whole, _, fraction = number.partition(".")
+    return float(number) if whole.isdigit() and (fraction.isdigit() or not fraction) else None
 
 
-def test_comma_rule_matches_model(spark):
-    import random
+def test_strip_rule_matches_scan(spark):
     rnd = random.Random(7)
-    alphabet = "0123456789,,,.$-( )%"
-    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 9))) for _ in range(400)]
+    texts = ["".join(rnd.choice("0123456789,,,.$-( )%") for _ in range(rnd.randint(1, 9))) for _ in range(400)]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
-    got = df.select("s", F.regexp_replace(F.regexp_replace("s", r"(?U)(?<=\d),(?=\d)|\G(?!^)(\d*),", "$1"),
-                                          r"(?U)\A\W+|\W+\z", "").alias("c")).collect()
-    for r in got:
-        assert r["c"] == _model_strip(r["s"]), r["s"]
+    for r in df.select("s", parse_numeric_text(F.col("s"), "strip").alias("v")).collect():
+        assert r["v"] == _value_by_scan(r["s"]), r["s"]
 
 
 def test_disguised_tokens(spark):
