@@ -63,6 +63,14 @@ def permit_cost_fence_by_job_type(spark: SparkSession, data_dir: str) -> DataFra
         KEY, "job_type", "initial_cost", "t")
 
 
+def grouped_fence_initial_cost_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings whose parsed initial cost is abnormal for their borough as stored, null included."""
+    df = (permit_filings(spark, data_dir)
+          .select(KEY, "borough", parse_numeric_text(F.col("initial_cost")).alias("initial_cost")))
+    return fences.adaptive_fence(df, "initial_cost", keys=["borough"]).select(
+        KEY, "borough", "initial_cost", "t")
+
+
 def string_findings_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusually long, short or rare values in every text column, as findings."""
     df = permit_filings(spark, data_dir)

@@ -20,9 +20,9 @@ IDS = ("comp_id", "published_at")
 AMOUNTS = ("total_units", "gross_sqft", "est_gross_income", "gross_income_per_sqft", "est_expense",
            "expense_per_sqft", "net_operating_income", "full_market_value", "market_value_per_sqft",
            "comp_gross_sqft")
-# Other text columns.
-#: Columns that arrive as numbers.
+# Columns that arrive as numbers.
 PLAIN_NUMBERS = ("year_built", "report_year", "latitude", "longitude")
+# Other text columns.
 TEXT = ("bbl", "address", "neighborhood", "building_class")
 
 
@@ -127,6 +127,20 @@ def detect_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.join(ids, "rid").select("rid", *IDS, "col_name", "method", "score")
 
 
+def detect_numeric_columns_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the adaptive fence or in sparse histogram bins, in every numeric column.
+
+    Cleaned rows that repeat are each reported.
+    """
+    cleaned = clean_rentals(rental_comps(spark, data_dir))
+    long = fences.long_values(cleaned, [*AMOUNTS, *PLAIN_NUMBERS], ids=IDS)
+    fence = fences.adaptive_fence(long, "x", keys=["col_name"])
+    sparse = detectors.histogram_outliers(long, "x", keys=["col_name"])
+    return findings.union_findings(*[
+        found.select(*IDS, "col_name", F.lit(method).alias("method"), F.col(score).cast("double").alias("score"))
+        for found, method, score in ((fence, "iqr", "x"), (sparse, "histogram", "bin"))])
+
+
 VALUE_COUNTS_BUILDING_CLASS_SQL = """
 SELECT building_class, count(*) AS n_rows FROM rental_comps GROUP BY building_class
 """

@@ -32,6 +32,13 @@ def drop_null_strings_service_calls(spark: SparkSession, data_dir: str) -> DataF
     return cleaning.drop_null_strings(service_calls(spark, data_dir), TEXT_COLUMNS)
 
 
+def length_outliers_service_call_descriptor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose full complaint descriptor is unusually short or long."""
+    df = read_table(spark, data_dir, "call_descriptors").select(KEY, "descriptor")
+    out = detectors.length_outliers(df, "descriptor", length_col="desc_length")
+    return out.select(KEY, "descriptor", F.col("desc_length").cast("int"))
+
+
 def approx_distinct_counts_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every column (HyperLogLog++; small counts exact)."""
     return profile.approx_distinct_counts(service_calls(spark, data_dir))
