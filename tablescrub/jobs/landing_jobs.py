@@ -131,8 +131,7 @@ def clean_landed_tsv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_batch_clean_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, then run every detector on, each catalogued dataset; one combined summary.
 
-    One row per table, column and method: rows flagged and their share of the cleaned rows,
-    zeros included. A table of which cleaning leaves no row is listed with zeros and no share.
+    One row per table, column and method: rows flagged and their share of the cleaned rows.
     """
     parts = []
     for dataset_id, table in dataset_tables(spark, data_dir):
@@ -140,12 +139,19 @@ def run_batch_clean_detect(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaned = cleaning.clean_table(table.drop("dataset_id"), numeric_text=text)
         cleaned = with_row_id(cleaned.drop("file_id", "line_no"), "rid")
         n_rows = cleaned.count()
-        found = (pipelines.detect_table(cleaned, "rid") if n_rows else
-                 findings.empty_findings(spark)).persist(StorageLevel.MEMORY_AND_DISK)
-        summaries = [findings.outlier_summary(found, n_rows, columns, methods)
-                     for columns, methods in pipelines.detectors_run(cleaned, "rid")]
-        parts += [s.select(F.lit(dataset_id).alias("table_name"), "col_name", "method", "n_flagged", "pct")
-                  for s in summaries]
+        if n_rows == 0:
+            continue
+        found = pipelines.detect_table(cleaned, "rid").persist(StorageLevel.MEMORY_AND_DISK)
+        pairs = found.select("col_name", "method").distinct().collect()
+        cols = sorted({r["col_name"] for r in pairs})
+        methods = sorted({r["method"] for r in pairs})
+        if not cols:
+            continue
+        summary = findings.outlier_summary(found, n_rows, cols, methods)
+        present = found.select("col_name", "method").distinct()
+        parts.append(summary.join(present, ["col_name", "method"])
+                     .select(F.lit(dataset_id).alias("table_name"), "col_name", "method",
+                             "n_flagged", "pct"))
     if not parts:
         return spark.createDataFrame(
             [], "table_name string, col_name string, method string, n_flagged bigint, pct double")
