@@ -1,6 +1,9 @@
 import math
 import random
 
+from pyspark.sql import functions as F
+
+from tablescrub.operators import geo
 from tablescrub.operators.geo import EARTH_RADIUS_KM, dbscan_points
 
 
@@ -68,3 +71,38 @@ def test_dbscan_matches_brute_force(spark):
     got = {r["pid"]: (r["cluster_id"], r["is_core"])
            for r in dbscan_points(df, "lat", "lon", "pid").collect()}
     assert got == want
+
+
+def test_halved_cells_give_the_same_clusters(spark, monkeypatch):
+    """Cells linked by ever smaller boxes only, down to single sites."""
+    monkeypatch.setattr("tablescrub.operators.geo.COMPARED_PAIRS", 0)
+    rnd = random.Random(5)
+    points = [(i, 40.7 + rnd.gauss(0, 0.03), -74.0 + rnd.gauss(0, 0.03)) for i in range(150)]
+    points += [(1000 + i, 10.0 + i * 0.0179, 179.99) for i in range(8)]
+    got = dbscan_points(spark.createDataFrame(points, "pid long, lat double, lon double"), "lat", "lon", "pid")
+    assert {r["pid"]: (r["cluster_id"], r["is_core"]) for r in got.collect()} == _brute_dbscan(points, 2.0, 4)
+
+
+def test_crowded_place_makes_few_pairs(spark):
+    """Thousands of sites in one place are core without being compared with each other."""
+    rnd = random.Random(7)
+    sites = [(40.7 + rnd.random() * 0.005, -74.0 + rnd.random() * 0.005, 1) for _ in range(5000)]
+    df = spark.createDataFrame(sites, "lat double, lon double, weight long").withColumn("part", F.lit(0))
+    density, around = geo._site_density(df, 2.0, 4, EARTH_RADIUS_KM)
+    assert density.where("is_core").count() == len(set(sites))
+    assert around.count() < len(sites)
+
+
+def test_parts_are_clustered_alone(spark):
+    rows = [(p, 40.7, -74.0 + i / 1e4, 1, i) for p, n in (("a", 5), ("b", 3)) for i in range(n)]
+    sites = spark.createDataFrame(rows, "part string, lat double, lon double, weight long, order long")
+    got = geo.dbscan_sites(sites).groupBy("part").agg(F.max("cluster_id").alias("c")).collect()
+    assert dict(got) == {"a": 0, "b": -1}
+
+
+def test_marker_label_rounds_the_stored_value(spark):
+    """40.700005 is stored slightly below its text; 0.015625 is an exact tie and goes to even."""
+    values = [40.700005, -74.000015, 0.015625, -0.5, 12.0]
+    df = spark.createDataFrame([(i, v, v, 0) for i, v in enumerate(values)], "rid long, lat double, lon double, cluster_id long")
+    labels = [r.label for r in geo.map_layer(df, "lat", "lon", "rid").orderBy("rid").collect()]
+    assert labels == [f"lat: {v:.5f}, long: {v:.5f}<br>rid: {i}, cluster_id: 0" for i, v in enumerate(values)]
