@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablescrub.functions.numeric import nan_to_null
 from tablescrub.operators import cleaning, detectors, fences, findings, profile
-from tablescrub.operators.keys import quoted
+from tablescrub.operators.keys import broadcast_if_small, join_on_keys, quoted
 from tablescrub.sources.tables import read_table
 
 TABLE = "energy_reports"
@@ -45,6 +45,23 @@ def grouped_fence_site_eui_by_property(spark: SparkSession, data_dir: str) -> Da
         KEY, "property_type", "site_eui", "t")
 
 
+def flag_new_year_energy_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's reports outside fences learned from earlier years of their property type.
+
+    Later years never change what was flagged before.
+    """
+    values = fences.long_values(energy_reports(spark, data_dir), MEASURES, ids=[KEY, "reporting_year", "property_type"])
+    years = broadcast_if_small(values.select("property_type", F.col("reporting_year").alias("year")).distinct())
+    earlier = join_on_keys(values, years, ["property_type"]).where("reporting_year < year")
+    groups = ["year", "property_type", "col_name"]
+    learned = fences.fence_table(earlier.select(*groups, "x"), "x", groups)
+    spread = F.col("t") * (F.col("q3") - F.col("q1"))
+    fence = learned.select(*groups, (F.col("q1") - spread).alias("lower_fence"), (F.col("q3") + spread).alias("upper_fence"))
+    judged = join_on_keys(values.withColumn("year", F.col("reporting_year")), broadcast_if_small(fence), groups)
+    return judged.where("x < lower_fence OR x > upper_fence").select(
+        KEY, "reporting_year", "property_type", "col_name", F.col("x").alias("value"), "lower_fence", "upper_fence")
+
+
 def attach_flags_energy_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full report rows whose site energy intensity the adaptive fence flags, with ``t``."""
     df = energy_reports(spark, data_dir)

@@ -3,16 +3,17 @@ the resumable ledger, per-file cleaning and the batch clean-then-detect run."""
 
 from __future__ import annotations
 
-import re
+import json
+import time
+from collections import defaultdict
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescrub.operators import cleaning, findings, landing
+from tablescrub.operators import clustering, findings, landing
 from tablescrub.operators.rows import with_row_id
 from tablescrub.plans import pipelines
-from tablescrub.session import work_folder
+from tablescrub.session import committed, state_folder, work_folder
 from tablescrub.sources.tables import read_table
 
 # Service-request datasets and the positional layout of their files.
@@ -60,102 +61,97 @@ def latest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_service_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the landed service-request files; malformed lines are quarantined.
 
-    Rows are appended to a table partitioned by dataset.
+    Rows are appended to a table partitioned by dataset. Files that it already holds are
+    not loaded again.
     """
     files = _files(spark, data_dir).where(F.col("dataset_id").isin(*SERVICE_DATASETS))
     lines = _lines(spark, data_dir).join(files.select("file_id", "dataset_id"), "file_id")
-    out = work_folder(spark, "load_service_call_files")
-    landing.malformed_lines(lines).write.parquet(f"{out}/quarantine")
-    typed = landing.typed_fields(lines, SERVICE_FIELDS, SERVICE_TYPES)
-    typed.write.mode("append").partitionBy("dataset_id").parquet(f"{out}/service_requests")
-    return spark.read.parquet(f"{out}/service_requests").select(
+    out = state_folder(spark, "load_service_call_files", data_dir)
+    table, quarantine = f"{out}/service_requests", f"{out}/quarantine"
+    for path, rows in ((quarantine, landing.lines_of_other_width(lines, len(SERVICE_FIELDS))),
+                       (table, landing.typed_fields(lines, SERVICE_FIELDS, SERVICE_TYPES))):
+        if committed(spark, path):
+            rows = rows.join(spark.read.parquet(path).select("file_id").distinct(), "file_id", "left_anti")
+        writer = rows.write.mode("append")
+        (writer.partitionBy("dataset_id") if path == table else writer).parquet(path)
+    return spark.read.parquet(table).select(
         "file_id", "line_no", *SERVICE_FIELDS)
 
 
 def landed_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process every landed file once with a durable ledger; returns the per-file line counts."""
-    ledger = landing.FileLedger(spark, work_folder(spark, "landed_file_ledger"))
+    ledger = landing.FileLedger(spark, state_folder(spark, "landed_file_ledger", data_dir))
     done = ledger.run(_files(spark, data_dir), _lines(spark, data_dir))
     return done.select("file_id", "dataset_id", "file_name", "data_lines", "blank_lines",
                        "malformed_lines", "declared_matches")
 
 
-def _column_name(name: str) -> str:
-    clean = re.sub(r"[^0-9a-zA-Z]+", "_", name.strip()).strip("_").lower()
-    return clean or "column"
+def cleaning_account_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean each landed file by its own header; per file, its lines kept and dropped, by reason.
 
-
-def dataset_tables(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
-    """Per catalogued dataset: its landed files with the catalogued header, as a wide text table.
-
-    Columns are the catalogued names made identifier-safe, plus ``file_id`` and
-    ``line_no``. The catalog is a small fixed table, so it is read on the driver.
+    The cleaned tables are left in a new ``run-..`` folder of the job's state folder.
     """
-    files = _files(spark, data_dir)
-    lines = _lines(spark, data_dir)
-    checked = landing.validate_headers(files, lines, _catalog(spark, data_dir))
-    good_files = checked.where("header_ok").select("file_id", "dataset_id")
-    tagged = lines.join(good_files, "file_id").persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
-    for row in _catalog(spark, data_dir).orderBy("dataset_id").collect():
-        names = [_column_name(c) for c in row["columns"]]
-        rows = landing.typed_fields(tagged.where(F.col("dataset_id") == row["dataset_id"]), names, {})
-        out.append((row["dataset_id"], rows))
-    return out
+    files, lines = _files(spark, data_dir), _lines(spark, data_dir)
+    judged = landing.judge_lines(files, lines)
+    runs = state_folder(spark, "clean_landed_files", data_dir)
+    landing.write_clean_files(files, lines, judged, f"{runs}/run-{time.time_ns()}")
+    return landing.account_for_files(files, lines, judged)
 
 
 def clean_landed_tsv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every landed file (numbers repaired, missing values dropped), one table per file.
+    """Clean every landed file, whatever its dataset, into a table of its own.
 
-    Files are cleaned per dataset, the tables written under ``<dataset>/file_id=<id>``.
-    Returns per file the lines read, the rows kept and the columns made numeric.
+    Returns per file the lines read, the lines kept and the columns made numeric.
     """
-    out = work_folder(spark, "clean_landed_tsv_files")
-    summaries = []
-    for dataset_id, table in dataset_tables(spark, data_dir):
-        text = [c for c in table.columns if c not in ("file_id", "line_no", "dataset_id")]
-        profile = cleaning.numeric_text_profile(cleaning.drop_null_rows(table), text)
-        promoted = cleaning.promoted_columns(profile)
-        cleaned = cleaning.clean_table(table.drop("dataset_id"), numeric_text=text)
-        cleaned.write.partitionBy("file_id").parquet(f"{out}/{dataset_id}")
-        read = table.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
-        got = cleaned.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_kept"))
-        summaries.append(read.join(got, "file_id", "left").select(
-            "file_id", F.lit(dataset_id).alias("dataset_id"), F.col("n_lines").cast("long"),
-            F.coalesce("n_kept", F.lit(0)).cast("long").alias("n_kept"),
-            F.array(*[F.lit(c) for c in promoted]).cast("array<string>").alias("numeric_columns")))
-    return findings.union_findings(*summaries) if summaries else spark.createDataFrame(
-        [], "file_id bigint, dataset_id string, n_lines bigint, n_kept bigint, numeric_columns array<string>")
+    return cleaning_account_landed_files(spark, data_dir).select("file_id", "dataset_id", "n_lines", "n_kept", "numeric_columns")
 
 
 def run_batch_clean_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, then run every detector on, each catalogued dataset; one combined summary.
+    """Clean all landed files, then run every detector on each dataset; one combined summary.
 
-    One row per table, column and method: rows flagged and their share of the cleaned rows.
+    One row per table, column and method: rows flagged and their share of the cleaned rows,
+    zeros included. A dataset without cleaned rows has one row without column and method.
+    The columns of all datasets go through each univariate detector together; only the
+    multivariate one (column ``*``) runs dataset by dataset.
     """
-    parts = []
-    for dataset_id, table in dataset_tables(spark, data_dir):
-        text = [c for c in table.columns if c not in ("file_id", "line_no", "dataset_id")]
-        cleaned = cleaning.clean_table(table.drop("dataset_id"), numeric_text=text)
-        cleaned = with_row_id(cleaned.drop("file_id", "line_no"), "rid")
-        n_rows = cleaned.count()
-        if n_rows == 0:
-            continue
-        found = pipelines.detect_table(cleaned, "rid").persist(StorageLevel.MEMORY_AND_DISK)
-        pairs = found.select("col_name", "method").distinct().collect()
-        cols = sorted({r["col_name"] for r in pairs})
-        methods = sorted({r["method"] for r in pairs})
-        if not cols:
-            continue
-        summary = findings.outlier_summary(found, n_rows, cols, methods)
-        present = found.select("col_name", "method").distinct()
-        parts.append(summary.join(present, ["col_name", "method"])
-                     .select(F.lit(dataset_id).alias("table_name"), "col_name", "method",
-                             "n_flagged", "pct"))
-    if not parts:
-        return spark.createDataFrame(
-            [], "table_name string, col_name string, method string, n_flagged bigint, pct double")
-    return findings.union_findings(*parts)
+    files = _files(spark, data_dir)
+    judged = landing.judge_lines(files, _lines(spark, data_dir))
+    kept = with_row_id(judged.where("fate = 'kept'").select("dataset_id", "header", "fields", "numbers", "numeric"), "rid")
+    cells = kept.select("rid", "dataset_id", "numeric", F.posexplode(F.arrays_zip("header", "fields", "numbers")).alias("at", "cell")).select(
+        "rid", F.to_json(F.struct("dataset_id", "cell.header")).alias("col_name"), F.col("cell.numbers").alias("x"),
+        F.col("cell.fields").alias("value"), F.array_contains("numeric", F.col("at")).alias("is_number")).checkpoint()
+    numbers, texts = cells.where("is_number").select("rid", "col_name", "x"), cells.where("NOT is_number").select("rid", "col_name", "value")
+    found = pipelines.number_findings(numbers, "rid").checkpoint()
+    votes = findings.vote(found).select("rid", "col_name", F.lit("vote").alias("method"), F.col("no_appeared").cast("double").alias("score"))
+    flagged = [found, votes, pipelines.text_findings(texts, "rid")]
+
+    series = [(r.col_name, r.is_number) for r in cells.select("col_name", "is_number").distinct().collect()]
+    run = [(name, method) for name, is_number in series
+           for method in ((*findings.NUMERIC_VOTERS, "vote") if is_number else ("length", "frequency"))]
+    measures = defaultdict(set)
+    for name, is_number in series:
+        if is_number:
+            measures[json.loads(name)["dataset_id"]].add(json.loads(name)["header"])
+    for dataset, names in measures.items():
+        if len(names) > 1:
+            by_name = F.map_from_entries(F.array_distinct(F.arrays_zip("header", "numbers")))
+            wide = (kept.where(F.col("dataset_id") == dataset).withColumn("values", by_name)
+                    .select("rid", *[F.col("values")[n].alias(f"m{i}") for i, n in enumerate(sorted(names))]))
+            far = clustering.kmeans_outliers(wide, [f"m{i}" for i in range(len(names))], init="k-means||", starts=2)
+            name = json.dumps({"dataset_id": dataset, "header": findings.ALL_COLUMNS}, separators=(",", ":"), ensure_ascii=False)
+            flagged.append(findings.as_findings(far, "rid", name, "kmeans", "dist_c"))
+            run.append((name, "kmeans"))
+
+    counts = findings.union_findings(*flagged).groupBy("col_name", "method").agg(F.count_distinct("rid").alias("n_flagged"))
+    named = F.from_json("col_name", "dataset_id string, header string")
+    done = (spark.createDataFrame(run, "col_name string, method string").join(counts, ["col_name", "method"], "left")
+            .select(named.alias("of"), "method", "n_flagged").select("of.dataset_id", F.col("of.header").alias("col_name"), "method", "n_flagged"))
+    tables = _catalog(spark, data_dir).select("dataset_id").union(files.select("dataset_id")).distinct()
+    sizes = kept.groupBy("dataset_id").agg(F.count("*").alias("n_rows"))
+    n = F.coalesce("n_flagged", F.lit(0)).cast("long")
+    return tables.join(sizes, "dataset_id", "left").join(done, "dataset_id", "left").select(
+        F.col("dataset_id").alias("table_name"), "col_name", "method", n.alias("n_flagged"),
+        F.round(100.0 * n / F.col("n_rows"), 2).alias("pct"))
 
 
 PARSE_TSV_FIELDS_SQL = r"""

@@ -10,7 +10,7 @@ from tablescrub.functions.text import parse_numeric_text
 from tablescrub.operators import cleaning, detectors, fences, findings, profile, versions
 from tablescrub.operators.rows import with_row_id
 from tablescrub.plans import pipelines
-from tablescrub.session import work_folder
+from tablescrub.session import state_folder, work_folder
 from tablescrub.sources.tables import read_table
 from tablescrub.sources.tsv import read_tsv, write_tsv
 
@@ -22,6 +22,8 @@ AMOUNTS = ("total_units", "gross_sqft", "est_gross_income", "gross_income_per_sq
            "comp_gross_sqft")
 # Columns that arrive as numbers.
 PLAIN_NUMBERS = ("year_built", "report_year", "latitude", "longitude")
+# Size, income and value, which the multivariate detectors judge together.
+SCRUB_TOGETHER = ("gross_sqft", "net_operating_income", "full_market_value")
 # Other text columns.
 TEXT = ("bbl", "address", "neighborhood", "building_class")
 
@@ -111,7 +113,7 @@ def parse_numeric_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_rental_comp_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into a current table holding the latest version of each record."""
-    table = versions.VersionedTable(spark, f"{work_folder(spark, 'rental_current')}/current",
+    table = versions.VersionedTable(spark, f"{state_folder(spark, 'rental_current', data_dir)}/current",
                                     ["comp_id"], "published_at")
     return table.merge(rental_comps(spark, data_dir))
 
@@ -127,6 +129,13 @@ def detect_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.join(ids, "rid").select("rid", *IDS, "col_name", "method", "score")
 
 
+def scrub_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned comparables without the rows that the univariate, then the multivariate vote removes."""
+    cleaned = with_row_id(clean_rentals(rental_comps(spark, data_dir)), "rid")
+    output = f"{work_folder(spark, 'scrub_rental_comps')}/scrubbed"
+    return pipelines.scrub_table(cleaned, "rid", [*AMOUNTS, *PLAIN_NUMBERS], SCRUB_TOGETHER, output=output).drop("rid")
+
+
 def detect_numeric_columns_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the adaptive fence or in sparse histogram bins, in every numeric column.
 

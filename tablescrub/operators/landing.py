@@ -16,9 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescrub.session import committed, list_dirs
+from tablescrub.functions.text import is_disguised_missing, parse_numeric_text, trim_spaces
+from tablescrub.operators.keys import broadcast_if_small
+from tablescrub.session import checkpoint_root, committed, list_dirs
 
 BOM = "\ufeff"
+LINES_PER_PART = 1_000_000
+FILES_PER_BATCH = 10_000
 
 
 def _strip_cr(line: Column) -> Column:
@@ -101,6 +105,20 @@ def latest_landings(files: DataFrame, name_col: str = "file_name") -> DataFrame:
     return best.select(*[F.col("_row")[c].alias(c) for c in cols], "times_landed")
 
 
+def _wall_clock(text: Column, pattern: str) -> Column:
+    """The time that a text states, whatever the session's time zone; null if unreadable."""
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{pattern} xxx"))
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.unix_micros(in_utc).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)"))
+
+
+def lines_of_other_width(lines: DataFrame, width: int) -> DataFrame:
+    """Non-empty lines after the header that do not have ``width`` fields."""
+    text = _strip_cr(F.col("line"))
+    return (lines.where((F.col("line_no") > 0) & (text != "") & (field_count(text) != width))
+            .select("file_id", "line_no", "line", F.lit(width).alias("expected_fields"), field_count(text).alias("actual_fields")))
+
+
 def typed_fields(lines: DataFrame, names: Sequence[str], types: dict[str, str],
                  formats: dict[str, str] | None = None) -> DataFrame:
     """Lines with exactly ``len(names)`` fields (not empty, header excluded), typed by position.
@@ -121,7 +139,7 @@ def typed_fields(lines: DataFrame, names: Sequence[str], types: dict[str, str],
         elif kind == "double":
             v = F.when(raw.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), raw.try_cast("double"))
         elif kind == "timestamp":
-            v = F.try_to_timestamp(raw, F.lit(formats.get(name, "MM/dd/yyyy hh:mm:ss a"))).cast("timestamp_ntz")
+            v = _wall_clock(raw, formats.get(name, "MM/dd/yyyy hh:mm:ss a"))
         else:
             v = raw
         cols.append(v.alias(name))
@@ -144,54 +162,117 @@ def file_line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
                     .alias("declared_matches"))
 
 
+def judge_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every non-empty line after a file's header, with its fields and what becomes of it.
+
+    Columns: ``dataset_id, file_id, line_no, header, fields, numeric`` (positions, from 0, of
+    the file's numeric columns), ``numbers`` (their values, null elsewhere) and ``fate``: the
+    first of ``malformed`` (not as many fields as the header), ``null`` (an empty field),
+    ``unparsable`` (text in a numeric column), ``disguised`` (a word for missing in another
+    column) and ``kept``. A column is numeric if under 30% of its fields fail to parse, over
+    lines with all fields present. Lines of files without a header are malformed.
+    """
+    checkpoint_root(files.sparkSession)
+    whole = F.coalesce(F.col("actual_fields") == F.col("expected_fields"), F.lit(False))
+    split = (classify_lines(lines).where("NOT blank").join(files.select("file_id", "dataset_id"), "file_id")
+             .select("dataset_id", "file_id", "line_no", "header", split_fields(F.col("text")).alias("fields"), whole.alias("whole"))
+             .withColumn("filled", ~F.array_contains("fields", "")))
+    failed = F.count_if(parse_numeric_text(F.col("field")).isNull())
+    numeric = (split.where("whole AND filled").select("file_id", F.posexplode("fields").alias("at", "field"))
+               .groupBy("file_id", "at").agg((10 * failed < 3 * F.count("*")).alias("numeric")).where("numeric")
+               .groupBy("file_id").agg(F.sort_array(F.collect_list("at")).alias("numeric"))).checkpoint()
+    columns = F.coalesce("numeric", F.array().cast("array<int>"))
+    judged = split.join(broadcast_if_small(numeric), "file_id", "left").withColumn("numeric", columns).withColumn(
+        "numbers", F.transform("fields", lambda f, i: F.when(F.array_contains("numeric", i), parse_numeric_text(f))))
+    unparsable = F.exists("numeric", lambda i: F.get("numbers", i).isNull())
+    disguised = F.exists(F.transform("fields", lambda f, i: ~F.array_contains("numeric", i) & is_disguised_missing(f)), lambda x: x)
+    fate = (F.when(~F.col("whole"), "malformed").when(~F.col("filled"), "null").when(unparsable, "unparsable")
+            .when(disguised, "disguised").otherwise("kept"))
+    return judged.select("dataset_id", "file_id", "line_no", "header", "fields", "numeric", "numbers", fate.alias("fate")).checkpoint()
+
+
+def account_for_files(files: DataFrame, lines: DataFrame, judged: DataFrame) -> DataFrame:
+    """One row per file: its lines by fate, and the names of its numeric columns.
+
+    ``numeric_columns`` is null for a file without a header.
+    """
+    fates = ("malformed", "null", "unparsable", "disguised", "kept")
+    counts = judged.groupBy("file_id").agg(
+        F.count("*").alias("n_lines"), F.max("numeric").alias("numeric"),
+        *[F.count_if(F.col("fate") == f).alias(f"n_{f}") for f in fates])
+    names = F.transform(F.coalesce("numeric", F.array().cast("array<int>")), lambda i: F.get("header", i))
+    return (files.select("file_id", "dataset_id").join(counts, "file_id", "left").join(headers(lines), "file_id", "left")
+            .select("file_id", "dataset_id", *[F.coalesce(f"n_{c}", F.lit(0)).cast("long").alias(f"n_{c}") for c in ("lines", *fates)],
+                    F.when(F.col("header").isNotNull(), names).alias("numeric_columns")))
+
+
+def write_clean_files(files: DataFrame, lines: DataFrame, judged: DataFrame, path: str) -> None:
+    """Write the kept lines of each file as a headed tab-separated table of its own.
+
+    Each goes to ``dataset_id=../file_id=../part=..`` under ``path``, a part holding up to
+    ``LINES_PER_PART`` lines and the header, so no task has to write a whole large file.
+    """
+    part = F.expr(f"line_no div {LINES_PER_PART}")
+    value = F.array_join(F.transform("fields", lambda f, i: F.coalesce(F.get("numbers", i).cast("string"), trim_spaces(f))), "\t")
+    kept = judged.where("fate = 'kept'").select("dataset_id", "file_id", part.alias("part"), "line_no", value.alias("value"))
+    parts = kept.select("file_id", "part").union(files.select("file_id", F.lit(0).cast("long"))).distinct()
+    heads = (parts.join(headers(lines), "file_id").join(files.select("file_id", "dataset_id"), "file_id")
+             .select("dataset_id", "file_id", "part", F.lit(0).cast("long").alias("line_no"), F.array_join("header", "\t").alias("value")))
+    place = ["dataset_id", "file_id", "part"]
+    (kept.unionByName(heads).repartition("file_id", "part").sortWithinPartitions(*place, "line_no")
+     .select(*place, "value").write.partitionBy(*place).text(path))
+
+
 class FileLedger:
     """Process landed files exactly once, recording each finished batch durably.
 
-    State lives under ``root``: ``ledger/batch=<id>`` holds the records of finished
-    files, ``lines/`` the well-formed lines by dataset and file, ``quarantine/`` the
-    malformed ones. A batch's outputs are written first (replacing only that batch's
-    file partitions), then its ledger records; a ledger folder counts only once its
-    write committed. A run stopped at any point and restarted therefore redoes at
-    most the unfinished batch, and never repeats a recorded file.
+    Each batch writes its well-formed lines (by dataset and file), its malformed lines and
+    then its ledger records under its own name below ``root``. Only batches whose records
+    were committed count, so a run stopped at any point and restarted redoes at most the
+    unfinished batch and never repeats a recorded file. Nothing is overwritten.
     """
 
     def __init__(self, spark, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
+    def _finished(self, table: str) -> DataFrame | None:
+        batches = [d for d in list_dirs(self.spark, f"{self.root}/ledger") if committed(self.spark, f"{self.root}/ledger/{d}")]
+        return self.spark.read.parquet(*[f"{self.root}/{table}/{b}" for b in batches]) if batches else None
 
     def recorded(self) -> DataFrame | None:
-        batches = [d for d in list_dirs(self.spark, self.ledger_path)
-                   if d.startswith("batch=") and committed(self.spark, f"{self.ledger_path}/{d}")]
-        if not batches:
-            return None
-        return self.spark.read.parquet(*[f"{self.ledger_path}/{b}" for b in batches])
-
-    def run(self, files: DataFrame, lines: DataFrame, *, files_per_batch: int | None = None,
-            stop_after_batches: int | None = None) -> DataFrame:
-        """Process every unrecorded file; returns the ledger (one row per recorded file)."""
+        """One row per finished file, or ``None`` before the first batch is done."""
+        return self._finished("ledger")
+
+    def quarantined(self) -> DataFrame | None:
+        """The malformed lines of all finished files."""
+        return self._finished("quarantine")
+
+    def run(self, files: DataFrame, lines: DataFrame, *, files_per_batch: int = FILES_PER_BATCH,
+            max_batches: int | None = None) -> DataFrame | None:
+        """Process the files not yet recorded, or as many batches of them as allowed; returns the ledger.
+
+        A batch is a range of file ids, so that a scan of lines kept in that order skips the rest.
+        """
         done = self.recorded()
         todo = files if done is None else files.join(done.select("file_id"), "file_id", "left_anti")
-        ids = sorted(r["file_id"] for r in todo.select("file_id").collect())
-        size = files_per_batch or max(1, len(ids))
-        batches = [ids[i:i + size] for i in range(0, len(ids), size)]
-        for n, batch in enumerate(batches):
-            if stop_after_batches is not None and n >= stop_after_batches:
-                break
-            self._process(files.where(F.col("file_id").isin(batch)),
-                          lines.where(F.col("file_id").isin(batch)))
+        n_batches = -(-todo.count() // files_per_batch)
+        inner = [i / n_batches for i in range(1, n_batches)]
+        edges = [None, *(sorted(set(todo.approxQuantile("file_id", inner, 0.0))) if inner else []), None]
+        ranges = list(zip(edges, edges[1:])) if n_batches or done is None else []
+        for low, high in ranges[:max_batches]:
+            inside = F.lit(True)
+            if low is not None:
+                inside = inside & (F.col("file_id") > int(low))
+            if high is not None:
+                inside = inside & (F.col("file_id") <= int(high))
+            self._process(todo.where(inside), lines.where(inside))
         return self.recorded()
 
     def _process(self, files: DataFrame, lines: DataFrame) -> None:
+        batch = f"batch-{uuid.uuid4().hex}"
         classified = classify_lines(lines).join(files.select("file_id", "dataset_id"), "file_id")
-        good = classified.where(~F.col("blank") & ~F.col("malformed")).select(
-            "dataset_id", "file_id", "line_no", "text")
-        bad = classified.where(F.col("malformed")).select(
-            "dataset_id", "file_id", "line_no", "line", "expected_fields", "actual_fields")
-        for df, sub in ((good, "lines"), (bad, "quarantine")):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("dataset_id", "file_id").parquet(f"{self.root}/{sub}"))
-        counts = file_line_counts(files, lines)
-        counts.write.parquet(f"{self.ledger_path}/batch={uuid.uuid4().hex}")
+        good = classified.where("NOT blank AND NOT malformed").select("dataset_id", "file_id", "line_no", "text")
+        bad = classified.where("malformed").select("dataset_id", "file_id", "line_no", "line", "expected_fields", "actual_fields")
+        good.write.partitionBy("dataset_id", "file_id").parquet(f"{self.root}/lines/{batch}")
+        bad.write.parquet(f"{self.root}/quarantine/{batch}")
+        file_line_counts(files, lines).write.parquet(f"{self.root}/ledger/{batch}")

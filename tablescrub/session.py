@@ -8,6 +8,7 @@ it is only created here when the session runs in local mode and has none.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -61,6 +62,20 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps what must outlive a run, for the tables in one folder.
+
+    ``spark.tablescrub.stateDir`` names the shared folder for such state. With it, a job
+    that runs again on the same tables carries on where it stopped. Without it, every run
+    starts afresh in a new folder.
+    """
+    root = spark.conf.get("spark.tablescrub.stateDir", None)
+    if not root:
+        return work_folder(spark, job)
+    of_tables = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/{job}-{of_tables}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
