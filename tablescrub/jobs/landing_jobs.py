@@ -106,13 +106,27 @@ def clean_landed_tsv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_account_landed_files(spark, data_dir).select("file_id", "dataset_id", "n_lines", "n_kept", "numeric_columns")
 
 
+def _side_by_side(kept: DataFrame, names: dict[str, list[str]]) -> DataFrame:
+    """``rid, dataset_id, m0, m1, ..``: each dataset's named columns, then zeros up to the widest one.
+
+    Lines of files whose header repeats a name are left out, as their columns cannot be told apart.
+    """
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("dataset_id")]
+    by_name = F.map_from_entries(F.filter(F.arrays_zip("header", "numbers"), lambda c: F.array_contains("names", c["header"])))
+    named = (kept.where(F.col("dataset_id").isin(*names)).withColumn("names", known)
+             .where(F.size(F.array_distinct("header")) == F.size("header")).withColumn("values", by_name))
+    return named.select("rid", "dataset_id", *[
+        F.when(F.size("names") > i, F.col("values")[F.get("names", F.lit(i))]).otherwise(0.0).alias(f"m{i}")
+        for i in range(max(map(len, names.values())))]).checkpoint()
+
+
 def run_batch_clean_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all landed files, then run every detector on each dataset; one combined summary.
 
     One row per table, column and method: rows flagged and their share of the cleaned rows,
     zeros included. A dataset without cleaned rows has one row without column and method.
-    The columns of all datasets go through each univariate detector together; only the
-    multivariate one (column ``*``) runs dataset by dataset.
+    All datasets go through each detector together, as groups of one table; column ``*``
+    stands for the detector that judges all numeric columns of a dataset at once.
     """
     files = _files(spark, data_dir)
     judged = landing.judge_lines(files, _lines(spark, data_dir))
@@ -132,15 +146,13 @@ def run_batch_clean_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, is_number in series:
         if is_number:
             measures[json.loads(name)["dataset_id"]].add(json.loads(name)["header"])
-    for dataset, names in measures.items():
-        if len(names) > 1:
-            by_name = F.map_from_entries(F.array_distinct(F.arrays_zip("header", "numbers")))
-            wide = (kept.where(F.col("dataset_id") == dataset).withColumn("values", by_name)
-                    .select("rid", *[F.col("values")[n].alias(f"m{i}") for i, n in enumerate(sorted(names))]))
-            far = clustering.kmeans_outliers(wide, [f"m{i}" for i in range(len(names))], init="k-means||", starts=2)
-            name = json.dumps({"dataset_id": dataset, "header": findings.ALL_COLUMNS}, separators=(",", ":"), ensure_ascii=False)
-            flagged.append(findings.as_findings(far, "rid", name, "kmeans", "dist_c"))
-            run.append((name, "kmeans"))
+    together = {dataset: sorted(names) for dataset, names in measures.items() if len(names) > 1}
+    if together:
+        far = clustering.kmeans_outliers(_side_by_side(kept, together), [f"m{i}" for i in range(max(map(len, together.values())))],
+                                         keys=["dataset_id"], init="quantile")
+        name = F.to_json(F.struct("dataset_id", F.lit(findings.ALL_COLUMNS).alias("header")))
+        flagged.append(findings.as_long_findings(far.withColumn("col_name", name), "rid", "kmeans", "dist_c"))
+        run += [(json.dumps({"dataset_id": d, "header": findings.ALL_COLUMNS}, separators=(",", ":")), "kmeans") for d in together]
 
     counts = findings.union_findings(*flagged).groupBy("col_name", "method").agg(F.count_distinct("rid").alias("n_flagged"))
     named = F.from_json("col_name", "dataset_id string, header string")
