@@ -22,8 +22,6 @@ AMOUNTS = ("total_units", "gross_sqft", "est_gross_income", "gross_income_per_sq
            "comp_gross_sqft")
 # Columns that arrive as numbers.
 PLAIN_NUMBERS = ("year_built", "report_year", "latitude", "longitude")
-# Size, income and value, which the multivariate detectors judge together.
-SCRUB_TOGETHER = ("gross_sqft", "net_operating_income", "full_market_value")
 # Other text columns.
 TEXT = ("bbl", "address", "neighborhood", "building_class")
 
@@ -129,13 +127,6 @@ def detect_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.join(ids, "rid").select("rid", *IDS, "col_name", "method", "score")
 
 
-def scrub_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned comparables without the rows that the univariate, then the multivariate vote removes."""
-    cleaned = with_row_id(clean_rentals(rental_comps(spark, data_dir)), "rid")
-    output = f"{work_folder(spark, 'scrub_rental_comps')}/scrubbed"
-    return pipelines.scrub_table(cleaned, "rid", [*AMOUNTS, *PLAIN_NUMBERS], SCRUB_TOGETHER, output=output).drop("rid")
-
-
 def detect_numeric_columns_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the adaptive fence or in sparse histogram bins, in every numeric column.
 
