@@ -146,6 +146,14 @@ def adaptive_fence(df: DataFrame, value: str | Column, *, keys: Sequence[str] =
     return out
 
 
+def flag_outside(df: DataFrame, value: str, *, keys: Sequence[str], flag_col: str = "is_outlier") -> DataFrame:
+    """All rows of ``df``, marked where ``value`` is outside the adaptive fence of its group."""
+    fences = fence_table(df, value, keys).select(*[quoted(k) for k in keys], "q1", "q3", "t")
+    outside = _outside(F.col(quoted(value)), F.col("q1"), F.col("q3"), F.col("t"), "both")
+    return (join_on_keys(df, fences, keys, "left")
+            .withColumn(flag_col, F.coalesce(outside, F.lit(False))).drop("q1", "q3", "t"))
+
+
 def fixed_fence(df: DataFrame, value: str | Column, multiplier: float = 2.0, *,
                 keys: Sequence[str] = (), side: str = "both", exact: bool = True) -> DataFrame:
     """The rows of ``df`` beyond ``multiplier`` IQRs of their group's quartiles."""

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Timestamps are written with microseconds so that a written table reads back unchanged.
+# Text keeps its white space at the ends. Timestamps are written with microseconds so that a written table reads back unchanged.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _OPTIONS = {"sep": "\t", "header": "true", "timestampNTZFormat": TIMESTAMP_FORMAT,
-            "timestampFormat": TIMESTAMP_FORMAT, "escape": "\"", "encoding": "UTF-8"}
+            "timestampFormat": TIMESTAMP_FORMAT, "escape": "\"", "encoding": "UTF-8",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a headed TSV; with no schema, types are inferred from the whole file."""
-    reader = spark.read.options(**_OPTIONS)
+    """Read a headed TSV; with no schema, types are inferred from the whole file.
+
+    Quoted values may hold line breaks, so each file is read by one task.
+    """
+    reader = spark.read.options(**_OPTIONS).option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)
     else:
