@@ -25,7 +25,7 @@ LINES_PER_PART = 1_000_000
 FILES_PER_BATCH = 10_000
 
 
-def _strip_cr(line: Column) -> Column:
+def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.char_length(line) - F.lit(1))).otherwise(line)
 
@@ -42,7 +42,7 @@ def headers(lines: DataFrame) -> DataFrame:
     """One row per file with a line 0: ``file_id, bom, header`` (the names) and ``n_fields``."""
     h = lines.where(F.col("line_no") == 0).select("file_id", F.col("line").alias("_raw")).dropDuplicates(["file_id"])
     bom = F.col("_raw").startswith(BOM)
-    text = _strip_cr(F.when(bom, F.expr("substring(_raw, 2)")).otherwise(F.col("_raw")))
+    text = strip_cr(F.when(bom, F.expr("substring(_raw, 2)")).otherwise(F.col("_raw")))
     return h.select("file_id", bom.alias("bom"), split_fields(text).alias("header"),
                     field_count(text).alias("n_fields"))
 
@@ -50,7 +50,7 @@ def headers(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines after the header with ``text`` (no trailing CR), ``blank``, ``actual_fields``,
     ``expected_fields`` (null when the file has no header) and ``malformed``."""
-    body = lines.where(F.col("line_no") > 0).withColumn("text", _strip_cr(F.col("line")))
+    body = lines.where(F.col("line_no") > 0).withColumn("text", strip_cr(F.col("line")))
     h = headers(lines).select("file_id", F.col("n_fields").alias("expected_fields"), "header")
     out = body.join(h, "file_id", "left")
     blank = F.col("text") == ""
@@ -114,7 +114,7 @@ def _wall_clock(text: Column, pattern: str) -> Column:
 
 def lines_of_other_width(lines: DataFrame, width: int) -> DataFrame:
     """Non-empty lines after the header that do not have ``width`` fields."""
-    text = _strip_cr(F.col("line"))
+    text = strip_cr(F.col("line"))
     return (lines.where((F.col("line_no") > 0) & (text != "") & (field_count(text) != width))
             .select("file_id", "line_no", "line", F.lit(width).alias("expected_fields"), field_count(text).alias("actual_fields")))
 
@@ -127,7 +127,7 @@ def typed_fields(lines: DataFrame, names: Sequence[str], types: dict[str, str],
     Values that do not parse become null.
     """
     formats = formats or {}
-    body = (lines.where(F.col("line_no") > 0).withColumn("_t", _strip_cr(F.col("line")))
+    body = (lines.where(F.col("line_no") > 0).withColumn("_t", strip_cr(F.col("line")))
             .where((F.col("_t") != "") & (field_count(F.col("_t")) == len(names)))
             .withColumn("_f", split_fields(F.col("_t"))))
     cols = []

@@ -5,11 +5,10 @@ Every stream runs with a checkpoint folder and an exactly-once sink:
 * ``clean_stream`` appends cleaned rows to a Parquet file sink, whose commit log
   keeps a restarted query from losing or repeating a row.
 * ``missing_by_day`` keeps per-day tallies in Spark's state store (no watermark,
-  so a call arriving years late still counts) and writes each micro-batch's updated
-  rows to its own ``batch_id=<n>`` folder, overwritten on replay; the current
-  table is the newest row per key.
-* ``quarantine_stream`` holds lines until their file's header arrives with a
-  stream-stream inner join on ``file_id``; either side may come first.
+  so a call arriving years late still counts). ``upsert_batches`` writes each
+  micro-batch's updated rows; the current table is the newest row per key.
+* ``quarantine_lines`` holds lines until their file's header arrives, before or after
+  them. Between batches it keeps a field count per file and the lines that still wait.
 
 ``drain`` runs a query with ``availableNow`` until the source is exhausted.
 """
@@ -24,8 +23,9 @@ from pyspark.sql.types import StructType
 
 from tablescrub.functions.text import is_disguised_missing, nullify_disguised, parse_numeric_text
 from tablescrub.operators import landing
-from tablescrub.operators.keys import quoted
-from tablescrub.session import committed, is_file, list_dirs
+from tablescrub.operators.keys import broadcast_if_small, quoted
+from tablescrub.session import is_file
+from tablescrub.streaming.batches import BATCHES_PER_WHOLE, BatchTables
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
@@ -71,43 +71,59 @@ def missing_by_day(stream: DataFrame, time_col: str, columns: Sequence[str]) ->
         F.count_if(is_disguised_missing(F.col("_c.v"))).alias("n_disguised"))
 
 
-def upsert_batches(aggregated: DataFrame, output: str, checkpoint: str) -> None:
-    """Write each micro-batch's updated rows to ``output/batch_id=<n>`` (replays overwrite)."""
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest batch for each key."""
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "batch_id").alias("_r"))
+    return best.select("_r.*")
+
+
+def upsert_batches(aggregated: DataFrame, root: str, checkpoint: str, keys: Sequence[str]) -> DataFrame:
+    """Keep the newest row per key of an updating stream below ``root``; returns the table once drained."""
+    spark = aggregated.sparkSession
+    tables = BatchTables(spark, root)
+    schema = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in aggregated.schema) + ", batch_id bigint"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        whole = (batch_id + 1) % BATCHES_PER_WHOLE == 0
+        if whole:
+            rows = _newest(tables.read("rows", schema, before=batch_id).unionByName(rows), keys)
+        tables.write(rows, "rows", batch_id, whole=whole)
+
     drain(aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
           .option("checkpointLocation", checkpoint))
+    return _newest(tables.read("rows", schema), keys).drop("batch_id")
 
 
-def current_upserts(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame | None:
-    """The newest row per key over the committed batch folders."""
-    batches = sorted((int(d.split("=", 1)[1]), d) for d in list_dirs(spark, output)
-                     if d.startswith("batch_id=") and committed(spark, f"{output}/{d}"))
-    if not batches:
-        return None
-    frames = [spark.read.parquet(f"{output}/{d}").withColumn("_batch", F.lit(n)) for n, d in batches]
-    allrows = frames[0]
-    for f in frames[1:]:
-        allrows = allrows.unionByName(f)
-    cols = [c for c in allrows.columns if c != "_batch"]
-    best = allrows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_batch")).alias("_r"))
-    return best.select(*[F.col("_r")[c].alias(c) for c in cols])
+_LINE = "file_id bigint, line_no bigint, line string"
+_HEADER = "file_id bigint, n_fields int"
+_MALFORMED = f"{_LINE}, expected_fields int, actual_fields int"
 
 
-def quarantine_stream(headers_stream: DataFrame, lines_stream: DataFrame) -> DataFrame:
-    """Malformed lines of a line stream, once their file's header has arrived (either order).
+def quarantine_lines(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Collect the malformed lines of a line stream below ``root``; returns them once drained.
 
-    ``headers_stream`` and ``lines_stream`` are two reads of the same lines source.
+    A line is judged in the batch in which both it and its file's header have arrived. The
+    first header of a file counts. Lines of files without a header wait, and none is reported.
     """
-    heads = headers_stream.where(F.col("line_no") == 0).select(
-        F.col("file_id").alias("_hfile"), F.col("line").alias("_raw"))
-    bom = F.col("_raw").startswith(landing.BOM)
-    htext = landing._strip_cr(F.when(bom, F.expr("substring(_raw, 2)")).otherwise(F.col("_raw")))
-    heads = heads.select("_hfile", landing.field_count(htext).alias("expected_fields"))
-    body = (lines_stream.where(F.col("line_no") > 0)
-            .withColumn("_text", landing._strip_cr(F.col("line")))
-            .where(F.col("_text") != "")
-            .withColumn("actual_fields", landing.field_count(F.col("_text"))))
-    joined = body.join(heads, body["file_id"] == heads["_hfile"], "inner")
-    return joined.where(F.col("actual_fields") != F.col("expected_fields")).select(
-        "file_id", "line_no", "line", "expected_fields", "actual_fields")
+    tables = BatchTables(lines.sparkSession, root)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        known = tables.read("headers", _HEADER, before=batch_id)
+        waiting = tables.read("waiting", _LINE, before=batch_id)
+        new = landing.headers(batch).select("file_id", "n_fields").join(known, "file_id", "left_anti")
+        whole = (batch_id + 1) % BATCHES_PER_WHOLE == 0
+        tables.write(known.unionByName(new) if whole else new, "headers", batch_id, whole=whole)
+
+        heads = broadcast_if_small(tables.read("headers", _HEADER, before=batch_id + 1))
+        pending = waiting.unionByName(batch.where("line_no > 0").select("file_id", "line_no", "line"))
+        tables.write(pending.join(heads, "file_id", "left_anti"), "waiting", batch_id, whole=True)
+        text = landing.strip_cr(F.col("line"))
+        malformed = (pending.join(heads, "file_id").where(text != "")
+                     .select("file_id", "line_no", "line", F.col("n_fields").alias("expected_fields"),
+                             landing.field_count(text).alias("actual_fields"))
+                     .where("actual_fields <> expected_fields"))
+        tables.write(malformed, "quarantine", batch_id)
+
+    drain(lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    return tables.read("quarantine", _MALFORMED)
