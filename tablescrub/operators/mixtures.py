@@ -22,7 +22,8 @@ from tablescrub.session import checkpoint_root
 COMPONENTS = 3
 MIN_VARIANCE = 1e-6
 SEEDED_STARTS = 20
-_MAX_STEPS = 500
+#: All starts are improved by a few steps; the likeliest are then followed to the end.
+_FIRST_STEPS, _FOLLOWED, _LAST_STEPS = 25, 4, 500
 #: Bins are about ``sqrt(z**2 + _FINEST**2) / _BINS_PER_UNIT`` wide.
 _FINEST, _BINS_PER_UNIT = 0.01, 2000
 
@@ -57,16 +58,16 @@ def _starts(share: np.ndarray, centre: np.ndarray, spread: np.ndarray, k: int) -
         yield weights, means, variances
 
 
-def _climb(share: np.ndarray, centre: np.ndarray, spread: np.ndarray, start: Mixture) -> tuple[float, Mixture]:
+def _climb(share: np.ndarray, centre: np.ndarray, spread: np.ndarray, start: Mixture, steps: int) -> tuple[float, Mixture]:
     """Expectation maximisation from one start: the mean log-density reached, and the mixture."""
     (weights, means, variances), last = start, -math.inf
-    for _ in range(_MAX_STEPS):
+    for _ in range(steps):
         gaps = (centre - means[:, None]) ** 2 + spread
         parts = (np.log(np.maximum(weights, 1e-300)) - np.log(2 * np.pi * variances) / 2)[:, None] - gaps / (2 * variances[:, None])
         top = parts.max(0)
         total = top + np.log(np.exp(parts - top).sum(0))
         level = float(total @ share)
-        if level - last < 1e-8:
+        if level - last < 1e-7:
             break
         last, best = level, (weights, means, variances)
         held = np.exp(parts - total) * share
@@ -81,8 +82,9 @@ def _climb(share: np.ndarray, centre: np.ndarray, spread: np.ndarray, start: Mix
 def fit_bins(count: np.ndarray, centre: np.ndarray, spread: np.ndarray, k: int = COMPONENTS) -> Mixture:
     """The likeliest mixture over all starts, for bins with a count, a mean and a variance."""
     share = count / count.sum()
-    climbed = [_climb(share, centre, spread, start) for start in _starts(share, centre, spread, k)]
-    return max(climbed, key=lambda found: found[0])[1]
+    begun = sorted((_climb(share, centre, spread, start, _FIRST_STEPS) for start in _starts(share, centre, spread, k)),
+                   key=lambda found: -found[0])
+    return max((_climb(share, centre, spread, start, _LAST_STEPS) for _, start in begun[:_FOLLOWED]), key=lambda found: found[0])[1]
 
 
 def univariate_mixtures(df: DataFrame, rid: str, columns: Sequence[str], k: int = COMPONENTS) -> DataFrame:
@@ -110,7 +112,8 @@ def univariate_mixtures(df: DataFrame, rid: str, columns: Sequence[str], k: int
         return pd.DataFrame([[group["col_name"].iloc[0], *[part.tolist() for part in found]]],
                             columns=["col_name", "weights", "means", "variances"])
 
-    fits = bins.groupBy("col_name").applyInPandas(
+    # A stated number of partitions keeps adaptive execution from putting all fits into one task.
+    fits = bins.repartition(4 * len(columns), "col_name").groupBy("col_name").applyInPandas(
         fit, "col_name string, weights array<double>, means array<double>, variances array<double>").checkpoint()
     part = lambda name, i: F.get(F.col(name), F.lit(i))
     squares = [(F.col("z") - part("means", i)) ** 2 / part("variances", i) for i in range(k)]
