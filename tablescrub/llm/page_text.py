@@ -6,9 +6,9 @@ a class, since a site's template writes them together. Classes found on at least
 host's pages are valid; from the one on all pages down to smaller ones they nest into the
 host's template. What fills the slots between its parts is the page's own content.
 
-The markup says what the slots are for: navigation, headers, footers, adverts, forms and
-comments are left out, and where a page marks its article, only that is kept. The template
-decides about text that the markup does not explain.
+The markup is a check on what the slots hold: navigation, headers, footers, adverts, forms
+and comments are left out, and where most of the slots' text stands in a marked article, the
+rest is left out too. A small article, such as a teaser, does not displace the text around it.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (x for whole in batches for x in text_slices(whole, "html")):
         rows = []
         for i, html in enumerate(batch.column("html")):
-            counts = Counter(_token(path, text) for path, article, text in page_blocks(html.as_py()) if not article)
+            counts = Counter(_token(path, text) for path, _, text in page_blocks(html.as_py()))
             rows += [(i, token, n) for token, n in counts.items()]
         at, tokens, times = zip(*rows, strict=True) if rows else ((), (), ())
         at = pa.array(at, pa.int64())
@@ -140,13 +140,11 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (x for whole in batches for x in text_slices(whole, "html")):
         texts = []
         for html, template in zip(batch.column("html"), batch.column("template"), strict=True):
-            blocks = page_blocks(html.as_py())
-            if any(article for _, article, _ in blocks):
-                kept = [text for _, article, text in blocks if article]
-            else:
-                fixed = set(template.as_py() or ())
-                kept = [text for path, _, text in blocks if _token(path, text) not in fixed]
-            texts.append("\n".join(kept))
+            fixed = set(template.as_py() or ())
+            slots = [(article, text) for path, article, text in page_blocks(html.as_py()) if _token(path, text) not in fixed]
+            marked = [text for article, text in slots if article]
+            enough = 2 * sum(map(len, marked)) >= sum(len(text) for _, text in slots)
+            texts.append("\n".join(marked if enough else [text for _, text in slots]))
         yield pa.record_batch({"page": batch.column("page"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
 
