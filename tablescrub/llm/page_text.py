@@ -2,9 +2,10 @@
 
 The texts and elements of a page that also stand on other pages of the same host have an
 occurrence vector: on which pages they stand, and how often. Those that share a vector form
-a class, since a site's template writes them together. Classes found on at least half of a
-host's pages are valid; from the one on all pages down to smaller ones they nest into the
-host's template. What fills the slots between its parts is the page's own content.
+a class, since a site's template writes them together. A class belongs to the template if it
+stands on most pages, or if it is the frame of one of several layouts: two parts or more, on
+enough pages, with room for other text between them. A passage that many pages quote has no
+such room and stays. What fills the slots between the template's parts is the page's own content.
 
 The markup is a check on what the slots hold: navigation, headers, footers, adverts, forms
 and comments are left out, and where most of the slots' text stands in a marked article, the
@@ -28,6 +29,8 @@ from tablescrub.llm.storage import Workspace
 from tablescrub.operators.keys import broadcast_if_small
 
 MIN_PAGES = 4
+#: A layout stands on at least one in so many of its host's pages. Near copies of one article rarely do, and it bounds a template's size.
+LAYOUT_ONE_IN = 50
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
@@ -46,11 +49,15 @@ _MARK = re.compile(r"[a-z]+")
 
 
 class _Blocks(HTMLParser):
-    """Collects the blocks of a page as ``(path, in_article, text)``, without left-out elements."""
+    """Collects the blocks of a page as ``(path, in_article, text)``, without left-out elements.
+
+    ``edges`` has where containing elements begin and end, as ``(name, texts before it)``.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, str]] = []
+        self.edges: list[tuple[str, int]] = []
         self._open: list[tuple[str, bool, bool]] = []
         self._parts: list[str] = []
 
@@ -75,12 +82,16 @@ class _Blocks(HTMLParser):
         marked = tag not in ("html", "body", "article", "main") and not _MARKS.isdisjoint(_MARK.findall(named))
         hidden = hidden or marked or tag in _LEFT_OUT or (tag == "header" and not article) or any(k == "hidden" for k, _ in attrs)
         self._open.append((tag, hidden, article or tag in ("article", "main")))
+        if tag in _CONTAINERS and not hidden:
+            self.edges.append((f"<{tag} {named}", len(self.blocks)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_block()
         for i in range(len(self._open) - 1, -1, -1):
             if self._open[i][0] == tag:
+                if tag in _CONTAINERS and not self._open[i][1]:
+                    self.edges.append((f"</{tag}", len(self.blocks)))
                 del self._open[i:]
                 return
             if tag not in _CONTAINERS and self._open[i][0] in _CONTAINERS:
@@ -95,45 +106,74 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
-def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
-    """The text blocks of a page in order: containing elements, whether in an article, text."""
+def _parse(html: str | None) -> _Blocks:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    return parser.blocks
+    return parser
+
+
+def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
+    """The text blocks of a page in order: containing elements, whether in an article, text."""
+    return _parse(html).blocks
 
 
 def _token(path: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}".encode("utf-8", "replace")) - (1 << 63)
 
 
+_PAGE = _token("", "")
+_TOKENS = "array<struct<token: bigint, times: int, begin: int, end: int, texts: int>>"
+
+
+def _page_tokens(html: str | None) -> list[dict[str, int]]:
+    """Each distinct text and element edge: how often it occurs, and between which texts of the page.
+
+    A page with any text also has ``_PAGE``, which so counts the pages of a host.
+    """
+    page, found = _parse(html), {}
+    if not page.blocks:
+        return []
+    places = [(_token(path, text), i, i + 1) for i, (path, _, text) in enumerate(page.blocks)]
+    for token, begin, end in [(_PAGE, 0, 0), *places, *((_token("", name), at, at) for name, at in page.edges)]:
+        entry = found.setdefault(token, {"token": token, "times": 0, "begin": begin, "end": end, "texts": 0})
+        entry["times"] += 1
+        entry["end"] = end
+        entry["texts"] += end - begin
+    return list(found.values())
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    fields = pa.list_(pa.struct([("token", pa.int64()), *((name, pa.int32()) for name in ("times", "begin", "end", "texts"))]))
     for batch in (x for whole in batches for x in text_slices(whole, "html")):
-        rows = []
-        for i, html in enumerate(batch.column("html")):
-            counts = Counter(_token(path, text) for path, _, text in page_blocks(html.as_py()))
-            rows += [(i, token, n) for token, n in counts.items()]
-        at, tokens, times = zip(*rows, strict=True) if rows else ((), (), ())
-        at = pa.array(at, pa.int64())
-        yield pa.record_batch({"host": batch.column("host").take(at), "page": batch.column("page").take(at),
-                               "token": pa.array(tokens, pa.int64()), "times": pa.array(times, pa.int64())})
+        tokens = [_page_tokens(html.as_py()) for html in batch.column("html")]
+        yield pa.record_batch({"host": batch.column("host"), "tokens": pa.array(tokens, fields)})
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host, template``: the tokens of each host's template, from ``host``, ``page`` and ``html``.
+    """``host, template``: the tokens of each host's template, from ``host`` and ``html``.
 
+    Pages with the same tokens count once, so copies of a page do not make its text a template.
     Pages are hashed into the occurrence vectors by exclusive or, so a host with very many
-    pages is summed up before anything is moved. A template holds at most twice as many
-    tokens as an average page, as each stands on half of the pages or more.
+    pages is summed up before anything is moved. The tokens of a class stand on the same pages,
+    so the first and the last page by hash show for all of them whether there is room between.
     """
-    tokens = pages.mapInArrow(_tokens, "host string, page bigint, token bigint, times bigint")
-    vectors = tokens.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("support"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    classes = vectors.join(sizes, "host").where("2 * support >= pages").groupBy("host", "support", "vector").agg(
-        F.collect_set("token").alias("tokens"))
-    nested = F.sort_array(F.collect_list(F.struct("support", "vector", "tokens")), asc=False)
-    return classes.groupBy("host").agg(nested.alias("classes")).select("host", F.flatten("classes.tokens").alias("template"))
+    work = Workspace(pages.sparkSession, "templates")
+    page = F.xxhash64("tokens").alias("page")
+    distinct = pages.mapInArrow(_tokens, f"host string, tokens {_TOKENS}").select("host", page, "tokens").dropDuplicates(["host", "page"])
+    tokens = distinct.select("host", "page", F.inline("tokens"))
+    place = F.struct("page", "begin", "end", "texts")
+    vectors = work.keep(tokens.groupBy("host", "token").agg(
+        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("support"),
+        F.min(place).alias("first"), F.max(place).alias("last")).where("support > 1"), "vectors")
+    sizes = vectors.where(F.col("token") == _PAGE).select("host", F.col("support").alias("pages")).where(F.col("pages") >= min_pages)
+    enough = (F.col("support") >= MIN_PAGES) & (LAYOUT_ONE_IN * F.col("support") >= F.col("pages"))
+    most = (2 * F.col("support") >= F.col("pages")) & (F.col("support") >= F.least(F.lit(3), "pages"))
+    room = [F.max(f"{at}.end") - F.min(f"{at}.begin") > F.sum(f"{at}.texts") for at in ("first", "last")]
+    classes = vectors.join(broadcast_if_small(sizes), "host").where(enough | most).groupBy("host", "support", "vector", most.alias("most")).agg(
+        F.collect_list("token").alias("tokens"), (room[0] & room[1]).alias("room"))
+    return (classes.where(F.col("most") | ((F.size("tokens") > 1) & F.col("room")))
+            .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +200,7 @@ def extract_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "u
     work = Workspace(pages.sparkSession, "pages")
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1))
     source = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
-    templates = work.keep(deduce_templates(source.select("host", F.xxhash64("page").alias("page"), "html")), "templates")
+    templates = work.keep(deduce_templates(source.select("host", "html")), "templates")
     page_type = source.schema["page"].dataType.simpleString()
     return (source.join(broadcast_if_small(templates, 10_000), "host", "left").select("page", "url", "html", "template")
             .mapInArrow(_extract, f"page {page_type}, url string, text string")
