@@ -28,7 +28,9 @@ from tablescrub.llm.batches import text_slices
 from tablescrub.llm.storage import Workspace
 from tablescrub.operators.keys import broadcast_if_small
 
-MIN_PAGES = 4
+MIN_PAGES = 2
+#: Pages from which on repeated text is a template's, even where it is most of an article.
+LAYOUT_PAGES = 4
 #: A layout stands on at least one in so many of its host's pages. Near copies of one article rarely do, and it bounds a template's size.
 LAYOUT_ONE_IN = 50
 
@@ -151,7 +153,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host, template``: the tokens of each host's template, from ``host`` and ``html``.
+    """``host, pages, template``: different pages and template tokens of each host, from ``host`` and ``html``.
 
     Pages with the same tokens count once, so copies of a page do not make its text a template.
     Pages are hashed into the occurrence vectors by exclusive or, so a host with very many
@@ -167,22 +169,27 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
         F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("support"),
         F.min(place).alias("first"), F.max(place).alias("last")).where("support > 1"), "vectors")
     sizes = vectors.where(F.col("token") == _PAGE).select("host", F.col("support").alias("pages")).where(F.col("pages") >= min_pages)
-    enough = (F.col("support") >= MIN_PAGES) & (LAYOUT_ONE_IN * F.col("support") >= F.col("pages"))
+    enough = (F.col("support") >= LAYOUT_PAGES) & (LAYOUT_ONE_IN * F.col("support") >= F.col("pages"))
     most = (2 * F.col("support") >= F.col("pages")) & (F.col("support") >= F.least(F.lit(3), "pages"))
     room = [F.max(f"{at}.end") - F.min(f"{at}.begin") > F.sum(f"{at}.texts") for at in ("first", "last")]
-    classes = vectors.join(broadcast_if_small(sizes), "host").where(enough | most).groupBy("host", "support", "vector", most.alias("most")).agg(
+    classes = vectors.join(broadcast_if_small(sizes), "host").where(enough | most).groupBy("host", "pages", "support", "vector", most.alias("most")).agg(
         F.collect_list("token").alias("tokens"), (room[0] & room[1]).alias("room"))
     return (classes.where(F.col("most") | ((F.size("tokens") > 1) & F.col("room")))
-            .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
+            .groupBy("host", "pages").agg(F.flatten(F.collect_list("tokens")).alias("template")))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (x for whole in batches for x in text_slices(whole, "html")):
         texts = []
-        for html, template in zip(batch.column("html"), batch.column("template"), strict=True):
-            fixed = set(template.as_py() or ())
-            slots = [(article, text) for path, article, text in page_blocks(html.as_py()) if _token(path, text) not in fixed]
+        for html, pages, template in zip(batch.column("html"), batch.column("pages"), batch.column("template"), strict=True):
+            fixed, blocks = set(template.as_py() or ()), page_blocks(html.as_py())
+            slots = [(article, text) for path, article, text in blocks if _token(path, text) not in fixed]
             marked = [text for article, text in slots if article]
+            whole = [text for _, article, text in blocks if article]
+            if (pages.as_py() or 0) < LAYOUT_PAGES and 2 * len(marked) < len(whole):
+                # Two or three pages that share most of an article are versions of it.
+                slots = [(article, text) for path, article, text in blocks if article or _token(path, text) not in fixed]
+                marked = whole
             enough = 2 * sum(map(len, marked)) >= sum(len(text) for _, text in slots)
             texts.append("\n".join(marked if enough else [text for _, text in slots]))
         yield pa.record_batch({"page": batch.column("page"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
@@ -193,8 +200,8 @@ def extract_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "u
 
     Returns ``id_col``, ``url_col`` and ``text``, one row per input row. Character references
     are decoded, and white space within a block becomes one space. A null or empty page has
-    an empty text. Pages without a readable host share one template, and hosts of fewer than
-    ``MIN_PAGES`` pages have none. Repeated rows are extracted one by one. Other columns are
+    an empty text. Pages without a readable host share one template. The only page of a host has
+    none, so there the markup alone decides. Repeated rows are extracted one by one. Other columns are
     not read.
     """
     work = Workspace(pages.sparkSession, "pages")
@@ -202,6 +209,6 @@ def extract_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "u
     source = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
     templates = work.keep(deduce_templates(source.select("host", "html")), "templates")
     page_type = source.schema["page"].dataType.simpleString()
-    return (source.join(broadcast_if_small(templates, 10_000), "host", "left").select("page", "url", "html", "template")
+    return (source.join(broadcast_if_small(templates, 10_000), "host", "left").select("page", "url", "html", "pages", "template")
             .mapInArrow(_extract, f"page {page_type}, url string, text string")
             .withColumnsRenamed({"page": id_col, "url": url_col}))
