@@ -15,9 +15,12 @@ from tablescrub.llm.decontaminate import find_contamination
 from tablescrub.llm.licenses import find_licenses
 from tablescrub.llm.mixture import mix_sources
 from tablescrub.llm.page_text import extract_text
+from tablescrub.llm.periodic_runs import find_runs
+from tablescrub.llm.prefix_trie import build_trie, with_end_digests
 from tablescrub.llm.repeats import remove_repeats
 from tablescrub.llm.rule_ensemble import score_quality
 from tablescrub.llm.rule_ledger import BASE, FULL, build_ledger, fails
+from tablescrub.llm.shards import assign_shards
 from tablescrub.llm.simhash import near_duplicates
 from tablescrub.llm.toxicity import fit_severity, rate_toxicity
 
@@ -100,3 +103,32 @@ def conversation_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, with digests of all runs and of the text without them."""
+    found = find_runs(documents, min_words=12)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return found.withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("top.start")).alias("start"), "top.length",
+        (-F.col("top.period")).alias("period"), F.floor(1000 * F.col("top.length") / -F.col("top.period")).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of shared beginnings of conversations, with what each node saves in reading."""
+    nodes = with_end_digests(build_trie(turns, conversations))
+    return nodes.select(F.col("conv").alias("conv_id"), F.col("depth").cast("bigint").alias("depth"), F.col("parent_conv").alias("parent_conv_id"),
+                        "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards, and its shard once there are 25."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sized = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(sized, 24, carry=["size", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), "grown_shard")
