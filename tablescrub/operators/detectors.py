@@ -19,23 +19,24 @@ from pyspark.sql import functions as F
 from tablescrub.functions.numeric import nan_to_null
 from tablescrub.functions.text import as_col, code_point_length
 from tablescrub.operators.fences import adaptive_fence
-from tablescrub.operators.keys import join_on_keys, quoted, with_group_keys
+from tablescrub.operators.keys import join_on_keys, quoted, settled, with_group_keys
 
 BINS = 50
 
 
 def attach_frequency(df: DataFrame, column: str, *, keys: Sequence[str] = (),
-                     count_col: str = "n_same") -> DataFrame:
+                     count_col: str = "n_same", weight: str | None = None) -> DataFrame:
     """Inner-join each row to the number of rows sharing its exact value (nulls drop out).
 
     An aggregate and a join rather than a window: a window would send a hot value's
-    rows to a single task, while the aggregate combines them map-side and the join
-    against one row per value is broadcast or split by adaptive execution.
+    rows to a single task, while the aggregate combines them map-side. Up to a bound, the
+    counts are broadcast, so rows do not meet on hot values either; beyond it, adaptive
+    execution splits them. Each row counts ``weight`` times where that column is named.
     """
     group = list(keys) + [column]
     counts = (df.where(F.col(quoted(column)).isNotNull()).groupBy(*[quoted(k) for k in group])
-              .agg(F.count(F.lit(1)).alias(count_col)))
-    return join_on_keys(df.where(F.col(quoted(column)).isNotNull()), counts, group)
+              .agg(F.sum(F.col(quoted(weight)) if weight else F.lit(1)).alias(count_col)))
+    return join_on_keys(df.where(F.col(quoted(column)).isNotNull()), settled(counts), group)
 
 
 def length_outliers(df: DataFrame, column: str, *, keys: Sequence[str] = (),
@@ -46,10 +47,10 @@ def length_outliers(df: DataFrame, column: str, *, keys: Sequence[str] = (),
 
 
 def frequency_outliers(df: DataFrame, column: str, *, keys: Sequence[str] = (),
-                       count_col: str = "n_same") -> DataFrame:
+                       count_col: str = "n_same", weight: str | None = None) -> DataFrame:
     """Rows whose value is unusually rare (lower side of the fence on row-weighted counts)."""
-    counted = attach_frequency(df, column, keys=keys, count_col=count_col)
-    return adaptive_fence(counted, F.col(count_col), keys=keys, side="left")
+    counted = attach_frequency(df, column, keys=keys, count_col=count_col, weight=weight)
+    return adaptive_fence(counted, F.col(count_col), keys=keys, side="left", weight=weight)
 
 
 def bin_expression(x: Column, lo: Column, hi: Column, bins: int = BINS) -> Column:
@@ -72,7 +73,7 @@ def equal_width_bins(df: DataFrame, value: str | Column, *, keys: Sequence[str]
     data, gkeys = with_group_keys(df.withColumn("_bx", nan_to_null(as_col(value))), user_keys)
     ranges = data.groupBy(*[quoted(k) for k in gkeys]).agg(
         F.min("_bx").alias("_blo"), F.max("_bx").alias("_bhi"))
-    out = join_on_keys(data, ranges, gkeys, "left").withColumn(
+    out = join_on_keys(data, settled(ranges), gkeys, "left").withColumn(
         bin_col, bin_expression(F.col("_bx"), F.col("_blo"), F.col("_bhi"), bins))
     out = out.drop("_bx", "_blo", "_bhi")
     if not user_keys:
@@ -82,7 +83,7 @@ def equal_width_bins(df: DataFrame, value: str | Column, *, keys: Sequence[str]
 
 def histogram_outliers(df: DataFrame, value: str | Column, *, keys: Sequence[str] = (),
                        bins: int = BINS, bin_col: str = "bin",
-                       count_col: str = "n_same") -> DataFrame:
+                       count_col: str = "n_same", weight: str | None = None) -> DataFrame:
     """Rows in unusually sparse bins; rows without a value play no part."""
     binned = equal_width_bins(df, value, keys=keys, bins=bins, bin_col=bin_col)
-    return frequency_outliers(binned, bin_col, keys=keys, count_col=count_col)
+    return frequency_outliers(binned, bin_col, keys=keys, count_col=count_col, weight=weight)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tablescrub.functions import special
 from tablescrub.functions.numeric import finite_or_null
 from tablescrub.functions.text import as_col
-from tablescrub.operators.keys import broadcast_if_small, join_on_keys, quoted, with_group_keys
+from tablescrub.operators.keys import broadcast_if_small, join_on_keys, quoted, settled, with_group_keys
 
 FAMILIES = ("normal", "beta", "gamma")
 LOWER_P, UPPER_P = 0.01, 0.99
@@ -135,20 +135,20 @@ def fit_quantile(fit: dict, p: float) -> float:
     return fit["loc"] + fit["scale"] * special.beta_quantile(p, fit["shape_a"], fit["shape_b"])
 
 
-def _group_stats(df: DataFrame, value: Column, keys: Sequence[str]):
-    data, gkeys = with_group_keys(df.withColumn("_dx", finite_or_null(value)), keys)
+def _group_stats(df: DataFrame, value: Column, keys: Sequence[str], weight: str | None = None):
+    times = F.col(quoted(weight)) if weight else F.lit(1)
+    data, gkeys = with_group_keys(df.withColumn("_dx", finite_or_null(value)).withColumn("_w", times), keys)
     kc = [quoted(k) for k in gkeys]
-    rng = data.groupBy(*kc).agg(F.count("_dx").alias("_n"), F.avg("_dx").alias("_mean"),
-                                F.var_pop("_dx").alias("_var"), F.min("_dx").alias("_min"),
-                                F.max("_dx").alias("_max"))
-    rng = rng.where(F.col("_n") > 0)
+    data = data.where("_dx IS NOT NULL")
+    means = data.groupBy(*kc).agg(F.sum("_w").alias("_n"), F.expr("sum(_dx * _w) / sum(_w)").alias("_mean"),
+                                  F.min("_dx").alias("_min"), F.max("_dx").alias("_max"))
+    means = settled(means)
     pad = F.lit(PAD) * (F.col("_max") - F.col("_min"))
-    rng = rng.withColumn("_lo", F.col("_min") - pad).withColumn("_hi", F.col("_max") + pad)
-    logs = (join_on_keys(data.where(F.col("_dx").isNotNull()), rng.select(*kc, "_lo", "_hi"), gkeys)
-            .where(F.col("_hi") > F.col("_lo"))
-            .groupBy(*kc).agg(F.sum(F.log(F.col("_dx") - F.col("_lo"))).alias("_sll"),
-                              F.sum(F.log(F.col("_hi") - F.col("_dx"))).alias("_slh")))
-    stats = join_on_keys(rng, logs, gkeys, "left").collect()
+    scaled = join_on_keys(data, means, gkeys).withColumn("_lo", F.col("_min") - pad).withColumn("_hi", F.col("_max") + pad)
+    log = lambda gap: F.sum(F.when(F.col("_hi") > F.col("_lo"), F.col("_w") * F.log(gap)))
+    stats = scaled.groupBy(*kc, "_n", "_mean", "_lo", "_hi").agg(
+        F.expr("sum(_w * pow(_dx - _mean, 2)) / _n").alias("_var"), log(F.col("_dx") - F.col("_lo")).alias("_sll"),
+        log(F.col("_hi") - F.col("_dx")).alias("_slh")).collect()
     return data, gkeys, stats
 
 
@@ -173,9 +173,9 @@ def fit_distributions(df: DataFrame, value: str | Column, *, keys: Sequence[str]
 
 def select_distribution(df: DataFrame, value: str | Column, *, keys: Sequence[str] = (),
                         method: str = "mle", lower_p: float = LOWER_P,
-                        upper_p: float = UPPER_P) -> DataFrame:
+                        upper_p: float = UPPER_P, weight: str | None = None) -> DataFrame:
     """Per group, the best family with its parameters and its ``lower_q`` and ``upper_q`` bounds."""
-    data, gkeys, stats = _group_stats(df, as_col(value), keys)
+    data, gkeys, stats = _group_stats(df, as_col(value), keys, weight)
     rows = []
     for s in stats:
         g = tuple(s[k] for k in keys)
@@ -192,9 +192,12 @@ def select_distribution(df: DataFrame, value: str | Column, *, keys: Sequence[st
 
 
 def distribution_outliers(df: DataFrame, value: str | Column, *, keys: Sequence[str] = (),
-                          method: str = "mle") -> DataFrame:
-    """Rows strictly outside the 1% and 99% quantiles of their group's best fit."""
-    best = select_distribution(df, value, keys=keys, method=method)
+                          method: str = "mle", weight: str | None = None) -> DataFrame:
+    """Rows strictly outside the 1% and 99% quantiles of their group's best fit.
+
+    Each row counts ``weight`` times where that column is named.
+    """
+    best = select_distribution(df, value, keys=keys, method=method, weight=weight)
     user_keys = list(keys)
     data, gkeys = with_group_keys(df.withColumn("_dx", finite_or_null(as_col(value))), user_keys)
     if not user_keys:

@@ -9,9 +9,9 @@ is a target and not a cap. At multiplier t a value x is outside when
 rows of the group, nulls included.
 
 Every multiplier is counted in one grouped aggregate, so a fence costs a fixed
-number of passes whatever t ends up being. Fence tables hold one row per group
-and are joined back on the group keys; adaptive execution broadcasts them when
-they turn out small.
+number of passes whatever t ends up being. Fence tables hold one row per group and are worked
+out before the rows are joined to them, so that they are broadcast unless there are
+very many groups, and rows are not shuffled on a few hot keys.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescrub.functions.numeric import nan_to_null
 from tablescrub.functions.text import as_col
-from tablescrub.operators.keys import join_on_keys, quoted, with_group_keys
+from tablescrub.operators.keys import join_on_keys, quoted, settled, with_group_keys
 from tablescrub.operators.quantiles import approx_quantiles, exact_quantiles
 
 # The multipliers tried by the adaptive fence, in order: 1.5, 2.0, ..., 10.0.
@@ -49,10 +48,10 @@ def _check_side(side: str) -> None:
 
 
 def quartiles(values: DataFrame, x: str, keys: Sequence[str] = (), *, exact: bool = True,
-              accuracy: int = 10000) -> DataFrame:
+              accuracy: int = 10000, weight: str | None = None) -> DataFrame:
     """Per group: ``n_values``, ``q1`` and ``q3`` of the double column ``x``."""
     if exact:
-        q = exact_quantiles(values, x, keys, (0.25, 0.75))
+        q = exact_quantiles(values, x, keys, (0.25, 0.75), weight=weight)
     else:
         q = approx_quantiles(values, x, keys, (0.25, 0.75), accuracy=accuracy)
     return q.select(*[F.col(quoted(k)) for k in keys], "n_values",
@@ -88,57 +87,49 @@ def quartile_fences(df: DataFrame, columns: Sequence[str], multiplier: float = 1
 
 def fence_table(values: DataFrame, x: str, keys: Sequence[str] = (), *, side: str = "both",
                 multipliers: Sequence[float] = MULTIPLIERS, max_share: float = MAX_SHARE,
-                exact: bool = True, accuracy: int = 10000) -> DataFrame:
+                exact: bool = True, accuracy: int = 10000, weight: str | None = None) -> DataFrame:
     """Per group: ``n_rows, n_values, q1, q3, t, n_outside`` of the adaptive fence.
 
     ``values`` holds the keys and the double column ``x`` (null for missing); every
-    row counts in ``n_rows``. Groups without values are absent.
+    row counts in ``n_rows``, ``weight`` times where that column is named. Groups without
+    values are absent.
     """
     _check_side(side)
     user_keys = list(keys)
     values, keys = with_group_keys(values, user_keys)
-    kcols = [F.col(quoted(k)) for k in keys]
-    narrow = values.select(*kcols, nan_to_null(F.col(quoted(x))).alias("_x"))
-    q = quartiles(narrow, "_x", keys, exact=exact, accuracy=accuracy)
-    joined = join_on_keys(narrow, q, keys)
-    xs, q1, q3 = F.col("_x"), F.col("q1"), F.col("q3")
-    counts = joined.groupBy(*kcols).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.first("n_values").alias("n_values"), F.first("q1").alias("q1"), F.first("q3").alias("q3"),
-        *[F.count_if(_outside(xs, q1, q3, float(t), side)).alias(f"_c{i}")
-          for i, t in enumerate(multipliers)])
-    share = Fraction(max_share).limit_denominator(1_000_000)
-    ok = [F.col(f"_c{i}") * share.denominator <= F.col("n_rows") * share.numerator
-          for i in range(len(multipliers))]
-    t_expr = F.when(ok[0], F.lit(float(multipliers[0])))
-    n_expr = F.when(ok[0], F.col("_c0"))
-    for i in range(1, len(multipliers)):
-        t_expr = t_expr.when(ok[i], F.lit(float(multipliers[i])))
-        n_expr = n_expr.when(ok[i], F.col(f"_c{i}"))
+    names = [quoted(k) for k in keys]
+    times = "_n" if weight else "1"
+    narrow = values.select(*names, nan_to_null(F.col(quoted(x))).alias("_x"), *([F.col(quoted(weight)).alias("_n")] if weight else []))
+    q = quartiles(narrow, "_x", keys, exact=exact, accuracy=accuracy, weight="_n" if weight else None)
     last = len(multipliers) - 1
-    t_expr = t_expr.otherwise(F.lit(float(multipliers[last])))
-    n_expr = n_expr.otherwise(F.col(f"_c{last}"))
-    out = counts.select(*kcols, "n_rows", "n_values", "q1", "q3",
-                        t_expr.alias("t"), n_expr.alias("n_outside"))
-    if not user_keys:
-        out = out.drop(keys[0])
-    return out
+    outside = [f"_x < q1 - {float(t)!r}D * (q3 - q1)" + (f" OR _x > q3 + {float(t)!r}D * (q3 - q1)" if side == "both" else "")
+               for t in multipliers]
+    # Statements, as hundreds of single column objects would take longer to build than to run.
+    counts = join_on_keys(narrow, settled(q), keys).groupBy(*names).agg(
+        F.expr(f"sum({times})").alias("n_rows"), *[F.first(c).alias(c) for c in ("n_values", "q1", "q3")],
+        *[F.expr(f"coalesce(sum(CASE WHEN {test} THEN {times} END), 0)").alias(f"_c{i}") for i, test in enumerate(outside)])
+    share = Fraction(max_share).limit_denominator(1_000_000)
+    pick = lambda results: F.expr("CASE " + " ".join(
+        f"WHEN _c{i} * {share.denominator} <= n_rows * {share.numerator} THEN {r}" for i, r in enumerate(results)) + f" ELSE {results[last]} END")
+    out = counts.select(*names, "n_rows", "n_values", "q1", "q3", pick([f"{float(t)!r}D" for t in multipliers]).alias("t"),
+                        pick([f"_c{i}" for i in range(last + 1)]).alias("n_outside"))
+    return out if user_keys else out.drop(keys[0])
 
 
 def adaptive_fence(df: DataFrame, value: str | Column, *, keys: Sequence[str] = (),
                    side: str = "both", multipliers: Sequence[float] = MULTIPLIERS,
                    max_share: float = MAX_SHARE, exact: bool = True,
-                   accuracy: int = 10000) -> DataFrame:
+                   accuracy: int = 10000, weight: str | None = None) -> DataFrame:
     """The rows of ``df`` outside their group's adaptive fence, with the chosen ``t``.
 
-    ``value`` is a column name or expression; NaN counts as null. Returns all columns
-    of ``df`` plus ``t``.
+    ``value`` is a column name or expression; NaN counts as null. Each row counts ``weight``
+    times where that column is named. Returns all columns of ``df`` plus ``t``.
     """
     user_keys = list(keys)
     data, gkeys = with_group_keys(df.withColumn("_fx", nan_to_null(as_col(value))), user_keys)
     fences = fence_table(data, "_fx", gkeys, side=side, multipliers=multipliers,
-                         max_share=max_share, exact=exact, accuracy=accuracy)
-    out = (join_on_keys(data, fences.select(*[quoted(k) for k in gkeys], "q1", "q3", "t"), gkeys)
+                         max_share=max_share, exact=exact, accuracy=accuracy, weight=weight)
+    out = (join_on_keys(data, settled(fences.select(*[quoted(k) for k in gkeys], "q1", "q3", "t")), gkeys)
            .where(_outside(F.col("_fx"), F.col("q1"), F.col("q3"), F.col("t"), side))
            .drop("_fx", "q1", "q3"))
     if not user_keys:
@@ -150,7 +141,7 @@ def flag_outside(df: DataFrame, value: str, *, keys: Sequence[str], flag_col: st
     """All rows of ``df``, marked where ``value`` is outside the adaptive fence of its group."""
     fences = fence_table(df, value, keys).select(*[quoted(k) for k in keys], "q1", "q3", "t")
     outside = _outside(F.col(quoted(value)), F.col("q1"), F.col("q3"), F.col("t"), "both")
-    return (join_on_keys(df, fences, keys, "left")
+    return (join_on_keys(df, settled(fences), keys, "left")
             .withColumn(flag_col, F.coalesce(outside, F.lit(False))).drop("q1", "q3", "t"))
 
 
@@ -161,7 +152,7 @@ def fixed_fence(df: DataFrame, value: str | Column, multiplier: float = 2.0, *,
     user_keys = list(keys)
     data, gkeys = with_group_keys(df.withColumn("_fx", nan_to_null(as_col(value))), user_keys)
     q = quartiles(data.select(*[quoted(k) for k in gkeys], "_fx"), "_fx", gkeys, exact=exact)
-    out = (join_on_keys(data, q.drop("n_values"), gkeys)
+    out = (join_on_keys(data, settled(q.drop("n_values")), gkeys)
            .where(_outside(F.col("_fx"), F.col("q1"), F.col("q3"), float(multiplier), side))
            .drop("_fx", "q1", "q3"))
     if not user_keys:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescrub.session import checkpoint_root
+
 ALL_ROWS_KEY = "_all_rows"
 
 
@@ -43,6 +45,21 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
 BROADCAST_MAX_ROWS = 100_000
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """A table of parameters, such as one row per group, worked out once.
+
+    Up to ``BROADCAST_MAX_ROWS`` rows it becomes a literal table, marked for broadcast. A
+    larger one is checkpointed and joined by a shuffle.
+    """
+    spark = df.sparkSession
+    # One partition: a bare limit would be taken partition by partition, in a job for each.
+    rows = df.limit(BROADCAST_MAX_ROWS + 1).repartition(1).toArrow()
+    if rows.num_rows <= BROADCAST_MAX_ROWS:
+        return F.broadcast(spark.createDataFrame(rows, df.schema))
+    checkpoint_root(spark)
+    return df.checkpoint()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        n_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.

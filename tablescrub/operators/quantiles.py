@@ -4,163 +4,94 @@ Exact quantiles here are order statistics: the value at ascending rank
 ``ceil(p * m)`` among the ``m`` non-null values of a group, never interpolated.
 
 Spark's ``percentile_disc`` keeps every distinct value of a group in memory,
-which does not survive a continuous column of billions of rows. Instead, exact
-ranks are found by narrowing:
-
-1. One grouped aggregate gives ``m``. A group of at most ``window_rows`` values
-   goes straight to step 4; a larger one gets a quantile sketch
-   (``percentile_approx``) evaluated on a fine grid of probabilities.
-2. The grid points around each target rank bound a candidate interval; one
-   counting pass gives the exact number of values below and inside it.
-3. While an interval still holds more than ``window_rows`` values, the sketch and
-   the count are repeated on the candidates only; each round divides the
-   candidates by roughly ``grid / 5``.
-4. The few remaining candidates of each (group, quantile) are ranked with a
-   window partitioned by that pair, and the value at the target rank is picked.
-
-All passes are partial aggregates or joins against a table with one row per
-(group, quantile), so no task ever holds more than ``window_rows`` values of a
-group, however hot the group is.
+which does not survive a continuous column of billions of rows. Ranks are found
+by radix selection instead. Every double has a 64-bit number of the same order,
+made of its sign, exponent and fraction. Values are counted by the first digit of
+that number, which tells in which digit a rank falls; then by the second digit
+among the values that share the first; then one by one. If no digit of a pass holds
+more than ``WINDOW_ROWS`` values, the next pass counts them one by one at once. So there
+are two or three passes, whatever the values and however many of them are equal.
+
+Each pass is a partial aggregate, and running totals go over the digits met, so a
+hot group or value costs no more than others. A pass leaves one row for each group
+and rank, which the next pass broadcasts if they are few.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescrub.operators.keys import join_on_keys, quoted, with_group_keys
-from tablescrub.session import checkpoint_root
+from tablescrub.operators.keys import join_on_keys, quoted, settled, with_group_keys
 
-GRID = 1000
-SKETCH_ACCURACY = 5000
+#: Bits below the first digit, and below the second one.
+BELOW = (42, 21)
 WINDOW_ROWS = 100_000
-MAX_ROUNDS = 24
+_FRACTION = 1 << 52
+#: The smallest double above 0, the smallest one with full precision, and the largest one.
+_LEAST, _LEAST_NORMAL, _MOST = 2.0 ** -1074, 2.0 ** -1022, sys.float_info.max
 
-_INF = float("inf")
 
+def with_order_bits(values: DataFrame, x: str, bits: str) -> DataFrame:
+    """Add ``bits``, a 64-bit number that orders as the double ``x`` does; ``x`` is not NaN.
 
-def _bracket(sketch: str, rank: str, size: str, grid: int):
-    pos = F.col(rank) / F.col(size) * F.lit(float(grid))
-    ilo = F.greatest(F.lit(0), F.floor(pos).cast("int") - 2)
-    ihi = F.least(F.lit(grid), F.ceil(pos).cast("int") + 2)
-    return (F.element_at(F.col(sketch), ilo + 1).alias("_lo"),
-            F.element_at(F.col(sketch), ihi + 1).alias("_hi"))
+    It has the sign of ``x``, 11 bits of exponent and 52 bits of fraction; the tiniest doubles
+    have exponent 0. Steps are columns of their own, so that none is computed twice.
+    """
+    v = quoted(x)
+    return (values.selectExpr("*", f"least(greatest(abs({v}), {_LEAST_NORMAL!r}D), {_MOST!r}D) AS _normal")
+            .selectExpr("*", "floor(log2(_normal)) AS _near")
+            # The logarithm may be rounded to a neighbouring power of two.
+            .selectExpr("*", "_near + CASE WHEN _normal < pow(2D, _near) THEN -1 WHEN _normal / 2 >= pow(2D, _near) THEN 1 ELSE 0 END AS _power")
+            .selectExpr("*", f"""CASE WHEN abs({v}) < {_LEAST_NORMAL!r}D THEN CAST(least(abs({v}), {_LEAST_NORMAL!r}D) / {_LEAST!r}D AS bigint)
+                WHEN abs({v}) > {_MOST!r}D THEN 2047 * {_FRACTION}
+                ELSE (_power + 1023) * {_FRACTION} + CAST((_normal / pow(2D, _power) - 1) * {_FRACTION} AS bigint) END AS _size""")
+            .selectExpr("*", f"CASE WHEN {v} < 0 THEN -_size ELSE _size END AS {bits}").drop("_normal", "_near", "_power", "_size"))
 
 
-def _inside(x: str):
-    """Whether ``x`` lies in the interval ``_cl .. _ch``; ``_xl`` / ``_xh`` exclude an end."""
-    v, cl, ch = F.col(x), F.col("_cl"), F.col("_ch")
-    return (((v > cl) | ((v == cl) & ~F.col("_xl")))
-            & ((v < ch) | ((v == ch) & ~F.col("_xh"))))
+def _with_ranks(counts: DataFrame, keys: Sequence[str], of: str) -> DataFrame:
+    """``counts`` of values per ``of``, with the number of values ``_before`` it."""
+    order = Window.partitionBy(*map(quoted, keys)).orderBy(of).rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn("_before", F.sum("_c").over(order) - F.col("_c"))
 
 
 def exact_quantiles(values: DataFrame, x: str, keys: Sequence[str] = (),
-                    probs: Sequence[float] = (0.25, 0.75), *, grid: int = GRID,
-                    accuracy: int = SKETCH_ACCURACY, window_rows: int = WINDOW_ROWS,
-                    max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                    probs: Sequence[float] = (0.25, 0.75), *, weight: str | None = None,
+                    window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Per group: ``n_values`` and ``q0, q1, ...``, the values at ranks ``ceil(p * m)``.
 
-    ``values`` holds the key columns and the double column ``x``; nulls in ``x`` are
-    ignored and groups without values are absent from the result.
+    ``values`` holds the key columns and the double column ``x``; nulls and NaN in ``x`` are
+    ignored and groups without values are absent from the result. With ``weight``, each row
+    stands for that many equal values (a whole number, at least 1).
     """
     user_keys = list(keys)
     values, keys = with_group_keys(values, user_keys)
-    kcols = [F.col(quoted(k)) for k in keys]
-    base = (values.select(*kcols, F.col(quoted(x)).cast("double").alias("_x"))
-            .where(F.col("_x").isNotNull()))
-    grid_probs = [i / grid for i in range(grid + 1)]
-    stats = (base.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_m"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    targets = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_tid"),
-                 F.greatest(F.lit(1), F.ceil(F.lit(float(p)) * F.col("_m"))).cast("long").alias("_r"))
-        for i, p in enumerate(probs)]))
-    state = (stats.select(*kcols, "_m", targets.alias("_t"))
-             .select(*kcols, "_t._tid", "_t._r", F.col("_m").alias("_size"),
-                     F.lit(-_INF).alias("_cl"), F.lit(_INF).alias("_ch")))
-    needs_narrowing = stats.where(F.col("_m") > window_rows).limit(1).count() > 0
-    if needs_narrowing:
-        # Only groups too large to rank directly pay for a sketch.
-        sketch = (join_on_keys(base, stats.where(F.col("_m") > window_rows).select(*kcols), keys)
-                  .groupBy(*kcols).agg(F.percentile_approx("_x", grid_probs, accuracy).alias("_sk")))
-        state = join_on_keys(state, sketch, keys, "left")
-        lo, hi = _bracket("_sk", "_r", "_size", grid)
-        state = state.select("*", F.coalesce(lo, F.col("_cl")).alias("_lo"),
-                             F.coalesce(hi, F.col("_ch")).alias("_hi")).drop("_sk")
-    tkeys = keys + ["_tid"]
-    tcols = [F.col(quoted(k)) for k in tkeys]
-    state = state.select("*", F.lit(False).alias("_xl"), F.lit(False).alias("_xh"))
-    rounds = 0
-    while needs_narrowing:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("exact quantile narrowing did not converge")
-        counts = (join_on_keys(base, state.select(*tkeys, "_cl", "_ch", "_xl", "_xh", "_lo", "_hi"),
-                               keys)
-                  .where(_inside("_x"))
-                  .groupBy(*tcols)
-                  .agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_b"),
-                       F.count_if(F.col("_x") <= F.col("_lo")).alias("_w"),
-                       F.count_if(F.col("_x") < F.col("_hi")).alias("_v"),
-                       F.count_if(F.col("_x") <= F.col("_hi")).alias("_u")))
-        s = join_on_keys(state, counts, tkeys)
-        # Five zones around the sketch bracket: below lo, equal to lo, strictly between,
-        # equal to hi, above hi. lo and hi are observed values of the interval, so every
-        # zone but "equal" drops at least their copies and every round makes progress,
-        # even when a single value fills most of the interval.
-        r, b, w, v, u = (F.col(c) for c in ("_r", "_b", "_w", "_v", "_u"))
-        below, at_lo, between, at_hi = r <= b, r <= w, r <= v, r <= u
-
-        def pick(*choices):
-            expr = F.when(below, choices[0]).when(at_lo, choices[1]).when(between, choices[2])
-            return expr.when(at_hi, choices[3]).otherwise(choices[4])
-
-        cl, ch, lo, hi, size = (F.col(c) for c in ("_cl", "_ch", "_lo", "_hi", "_size"))
-        xl, xh, yes, no = F.col("_xl"), F.col("_xh"), F.lit(True), F.lit(False)
-        s = s.select(
-            *tcols,
-            pick(r, r - b, r - w, r - v, r - u).alias("_r"),
-            pick(b, w - b, v - w, u - v, size - u).alias("_size"),
-            pick(cl, lo, lo, hi, hi).alias("_cl"),
-            pick(lo, lo, hi, hi, ch).alias("_ch"),
-            pick(xl, no, yes, no, yes).alias("_xl"),
-            pick(yes, no, yes, no, xh).alias("_xh"),
-        )
-        # One row per (group, quantile): checkpointing it keeps every round's plan
-        # as shallow as the first instead of nesting all earlier rounds.
-        checkpoint_root(values.sparkSession)
-        s = s.checkpoint(eager=True)
-        open_ = (F.col("_size") > window_rows) & (F.col("_cl") < F.col("_ch"))
-        if s.where(open_).limit(1).count() == 0:
-            state = s
-            break
-        sketch = (join_on_keys(base, s.where(open_).select(*tkeys, "_cl", "_ch", "_xl", "_xh"), keys)
-                  .where(_inside("_x"))
-                  .groupBy(*tcols)
-                  .agg(F.percentile_approx("_x", grid_probs, accuracy).alias("_sk")))
-        s2 = join_on_keys(s, sketch, tkeys, "left")
-        lo, hi = _bracket("_sk", "_r", "_size", grid)
-        state = s2.select(*tcols, "_r", "_size", "_cl", "_ch", "_xl", "_xh",
-                          F.coalesce(lo, F.col("_cl")).alias("_lo"),
-                          F.coalesce(hi, F.col("_ch")).alias("_hi"))
-
-    settled = state.where(F.col("_cl") == F.col("_ch")).select(*tcols, F.col("_cl").alias("_q"))
-    open_targets = state.where(~(F.col("_cl") == F.col("_ch"))).select(*tkeys, "_r", "_cl", "_ch",
-                                                                        "_xl", "_xh")
-    ranked = (join_on_keys(base, open_targets, keys)
-              .where(_inside("_x"))
-              .withColumn("_rn", F.row_number().over(Window.partitionBy(*tcols).orderBy("_x"))))
-    picked = ranked.where(F.col("_rn") == F.col("_r")).select(*tcols, F.col("_x").alias("_q"))
-    chosen = settled.unionByName(picked)
-    wide = chosen.groupBy(*kcols).agg(*[
-        F.max(F.when(F.col("_tid") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))])
-    result = join_on_keys(stats.select(*kcols, F.col("_m").alias("n_values")), wide, keys)
-    if not user_keys:
-        result = result.drop(keys[0])
-    return result
+    key_list = ", ".join(map(quoted, keys))
+    base = values.selectExpr(*map(quoted, keys), f"CAST({quoted(x)} AS double) AS _x", f"CAST({quoted(weight) if weight else 1} AS bigint) AS _w")
+    base = with_order_bits(base.where("_x IS NOT NULL AND NOT isnan(_x)"), "_x", "_bits")
+
+    counts = base.groupBy(*map(quoted, keys), F.expr(f"shiftright(_bits, {BELOW[0]})").alias("_d")).agg(F.sum("_w").alias("_c"))
+    ranks = ", ".join(f"struct({i} AS _tid, greatest(1, CAST(ceil({float(p)!r}D * _m) AS bigint)) AS _r)" for i, p in enumerate(probs))
+    state = settled(_with_ranks(counts, keys, "_d").withColumn("_m", F.expr(f"sum(_c) OVER (PARTITION BY {key_list})"))
+                    .selectExpr("*", f"inline(array({ranks}))").where("_r > _before AND _r <= _before + _c")
+                    .selectExpr(*map(quoted, keys), "_tid", "_m", "_d", "_c AS _held", "_r - _before AS _r"))
+    targets = [*keys, "_tid"]
+    below = BELOW[0]
+    if state.where(F.col("_held") > window_rows).limit(1).count():
+        counts = (join_on_keys(base, state, keys).where(f"shiftright(_bits, {below}) = _d")
+                  .groupBy(*map(quoted, targets), "_m", "_r", F.expr(f"shiftright(_bits, {BELOW[1]})").alias("_d")).agg(F.sum("_w").alias("_c")))
+        state = settled(_with_ranks(counts, targets, "_d").where("_r > _before AND _r <= _before + _c")
+                        .selectExpr(*map(quoted, targets), "_m", "_d", "_r - _before AS _r"))
+        below = BELOW[1]
+    counts = (join_on_keys(base, state, keys).where(f"shiftright(_bits, {below}) = _d")
+              .groupBy(*map(quoted, targets), "_m", "_r", "_x").agg(F.sum("_w").alias("_c")))
+    picked = [F.expr(f"max(CASE WHEN _tid = {i} THEN _x END)").alias(f"q{i}") for i in range(len(probs))]
+    result = (_with_ranks(counts, targets, "_x").where("_r > _before AND _r <= _before + _c")
+              .groupBy(*map(quoted, keys)).agg(F.first("_m").alias("n_values"), *picked))
+    return result if user_keys else result.drop(keys[0])
 
 
 def approx_quantiles(values: DataFrame, x: str, keys: Sequence[str] = (),

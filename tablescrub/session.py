@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tablescrub",
@@ -62,6 +62,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, written once to a new folder under the checkpoint root and read back.
+
+    For tables that several later steps read. Unlike a cached table it outlives a lost
+    executor and holds no memory, and later steps read only the columns they need.
+    """
+    path = f"{work_folder(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Where a job keeps what must outlive a run, for the tables in one folder.
 

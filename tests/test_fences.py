@@ -75,7 +75,7 @@ def _rank_value(values, p):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_narrowing_matches_brute_force(spark, seed):
+def test_quantiles_match_brute_force(spark, seed):
     rnd = random.Random(seed)
     rows = []
     for g in range(4):
@@ -88,8 +88,7 @@ def test_narrowing_matches_brute_force(spark, seed):
     rows.append(("g0", None))
     df = spark.createDataFrame(rows, "g string, x double")
     probs = (0.25, 0.5, 0.75)
-    got = {r["g"]: r for r in exact_quantiles(df, "x", ["g"], probs, window_rows=20, grid=50,
-                                              accuracy=400).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "x", ["g"], probs).collect()}
     for g in {r[0] for r in rows}:
         vals = [v for k, v in rows if k == g and v is not None]
         for i, p in enumerate(probs):
@@ -97,6 +96,19 @@ def test_narrowing_matches_brute_force(spark, seed):
         assert got[g]["n_values"] == len(vals)
 
 
+def test_quantiles_of_all_sizes_of_doubles(spark):
+    """Neighbouring, tiny, huge, negative and infinite doubles, each standing for several values."""
+    rnd = random.Random(4)
+    doubles = [0.0, 5e-324, 2.2250738585072014e-308, 1.7976931348623157e308, math.inf, 1.0, 2.0, 8.0, 0.1, 1e15]
+    doubles += [math.nextafter(d, way) for d in doubles for way in (-math.inf, math.inf)]
+    rows = [(s * d, rnd.randint(1, 5)) for d in doubles for s in (-1, 1)] + [(math.nan, 1), (None, 1)]
+    probs = [i / 60 for i in range(61)]
+    got = exact_quantiles(spark.createDataFrame(rows, "x double, n long"), "x", [], probs, weight="n").first()
+    values = [d for d, n in rows if d is not None and not math.isnan(d) for _ in range(n)]
+    assert got["n_values"] == len(values)
+    assert [got[f"q{i}"] for i in range(61)] == [_rank_value(values, p) for p in probs]
+
+
 def test_approx_quantiles_within_rank_error(spark):
     rnd = np.random.default_rng(5)
     vals = rnd.normal(size=5000)
