@@ -10,6 +10,12 @@ such room and stays. What fills the slots between the template's parts is the pa
 The markup is a check on what the slots hold: navigation, headers, footers, adverts, forms
 and comments are left out, and where most of the slots' text stands in a marked article, the
 rest is left out too. A small article, such as a teaser, does not displace the text around it.
+Some sites put the whole page into a form, or name every element a widget. So a tag or class
+word that would hide most of the article hides nothing on that page.
+
+Not all that recurs belongs to the template. A heading stays if text below it does, as
+"Ingredients" does in recipes. An article whose title and most of its text recur is one of
+several versions of it, and stays whole.
 """
 
 from __future__ import annotations
@@ -18,6 +24,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -29,7 +37,7 @@ from tablescrub.llm.storage import Workspace
 from tablescrub.operators.keys import broadcast_if_small
 
 MIN_PAGES = 2
-#: Pages from which on repeated text is a template's, even where it is most of an article.
+#: Pages from which on a class can be the frame of a layout that most pages do not have.
 LAYOUT_PAGES = 4
 #: A layout stands on at least one in so many of its host's pages. Near copies of one article rarely do, and it bounds a template's size.
 LAYOUT_ONE_IN = 50
@@ -40,35 +48,63 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 #: Elements that an end tag of a paragraph, item or inline element cannot close.
 _CONTAINERS = {"html", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "table", "td", "th",
                "ul", "ol", "dl", "blockquote", "figure", "details", "dialog", "template", "noscript"}
-_LEFT_OUT = {"head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select",
+_LEFT_OUT = {"head", "title", "script", "style", "noscript", "template", "nav", "footer", "button", "select",
              "textarea", "iframe", "object", "svg", "canvas", "menu", "dialog"}
-#: Words in an element's class, id or role that mark it as not part of the text.
-_MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
-          "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "form", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
-          "newsletter", "notice", "notices", "popup", "promo", "related", "replies", "respond", "search", "share", "sharing", "sidebar",
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Words in an element's class, id or role that mark it as reader comments, however long they are.
+_COMMENTS = {"comment", "comments", "disqus", "replies", "respond"}
+#: Words that mark an element as not part of the text, unless they would hide most of it.
+_MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "complementary",
+          "consent", "contentinfo", "cookie", "cookies", "footer", "form", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
+          "newsletter", "notice", "notices", "popup", "promo", "related", "search", "share", "sharing", "sidebar",
           "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 _MARK = re.compile(r"[a-z]+")
 
 
+class _Block(NamedTuple):
+    """A text, the names of the elements around it, whether it is in an article, and a heading."""
+
+    path: str
+    article: bool
+    heading: bool
+    text: str
+    #: Numbers of the containing elements, from the outermost on.
+    within: tuple[int, ...]
+    #: Tags and class words around it that speak against it.
+    doubts: frozenset[str]
+
+
+class _Element(NamedTuple):
+    tag: str
+    hidden: bool
+    article: bool
+    number: int
+    doubts: frozenset[str]
+
+
 class _Blocks(HTMLParser):
-    """Collects the blocks of a page as ``(path, in_article, text)``, without left-out elements.
+    """Collects the blocks of a page, without left-out elements.
 
     ``edges`` has where containing elements begin and end, as ``(name, texts before it)``.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, str]] = []
+        self.blocks: list[_Block] = []
         self.edges: list[tuple[str, int]] = []
-        self._open: list[tuple[str, bool, bool]] = []
+        self._seen_edges: list[tuple[str, int, frozenset[str]]] = []
+        self._open: list[_Element] = []
         self._parts: list[str] = []
+        self._count = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         self._parts.clear()
         if text:
-            path = "/".join(tag for tag, _, _ in self._open if tag in _CONTAINERS)
-            self.blocks.append((path, bool(self._open) and self._open[-1][2], text))
+            around = [e for e in self._open if e.tag in _CONTAINERS]
+            last = self._open[-1] if self._open else _Element("", False, False, 0, frozenset())
+            self.blocks.append(_Block("/".join(e.tag for e in around), last.article, any(e.tag in _HEADINGS for e in self._open), text,
+                                      tuple(e.number for e in around), last.doubts))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -79,33 +115,51 @@ class _Blocks(HTMLParser):
             return
         if tag not in _INLINE:
             self._end_block()
-        hidden, article = self._open[-1][1:] if self._open else (False, False)
+        outer = self._open[-1] if self._open else _Element("", False, False, 0, frozenset())
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        marked = tag not in ("html", "body", "article", "main") and not _MARKS.isdisjoint(_MARK.findall(named))
-        hidden = hidden or marked or tag in _LEFT_OUT or (tag == "header" and not article) or any(k == "hidden" for k, _ in attrs)
-        self._open.append((tag, hidden, article or tag in ("article", "main")))
+        words = set() if tag in ("html", "body", "article", "main") else set(_MARK.findall(named))
+        doubts = outer.doubts | (words & _MARKS) | ({tag} if tag in ("form", "aside") else set())
+        hidden = (outer.hidden or tag in _LEFT_OUT or not _COMMENTS.isdisjoint(words) or (tag == "header" and not outer.article)
+                  or any(k == "hidden" for k, _ in attrs))
+        self._count += 1
+        self._open.append(_Element(tag, hidden, outer.article or tag in ("article", "main"), self._count, doubts))
         if tag in _CONTAINERS and not hidden:
-            self.edges.append((f"<{tag} {named}", len(self.blocks)))
+            self._seen_edges.append((f"<{tag} {named}", len(self.blocks), doubts))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_block()
         for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] == tag:
-                if tag in _CONTAINERS and not self._open[i][1]:
-                    self.edges.append((f"</{tag}", len(self.blocks)))
+            if self._open[i].tag == tag:
+                if tag in _CONTAINERS and not self._open[i].hidden:
+                    self._seen_edges.append((f"</{tag}", len(self.blocks), self._open[i].doubts))
                 del self._open[i:]
                 return
-            if tag not in _CONTAINERS and self._open[i][0] in _CONTAINERS:
+            if tag not in _CONTAINERS and self._open[i].tag in _CONTAINERS:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][1]):
+        if not (self._open and self._open[-1].hidden):
             self._parts.append(data)
 
     def close(self) -> None:
         super().close()
         self._end_block()
+        self._settle_doubts()
+
+    def _settle_doubts(self) -> None:
+        """Leave out what is in doubt, but for tags and words around half of the article or more."""
+        core = [b for b in self.blocks if b.article] or self.blocks
+        held = Counter()
+        for block in core:
+            for doubt in block.doubts:
+                held[doubt] += len(block.text)
+        whole = sum(len(b.text) for b in core)
+        cleared = {doubt for doubt, size in held.items() if 2 * size >= whole}
+        kept = [block.doubts <= cleared for block in self.blocks]
+        before = [0, *accumulate(map(int, kept))]
+        self.edges = [(name, before[at]) for name, at, doubts in self._seen_edges if doubts <= cleared]
+        self.blocks = [block for block, stays in zip(self.blocks, kept, strict=True) if stays]
 
 
 def _parse(html: str | None) -> _Blocks:
@@ -115,11 +169,6 @@ def _parse(html: str | None) -> _Blocks:
     return parser
 
 
-def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
-    """The text blocks of a page in order: containing elements, whether in an article, text."""
-    return _parse(html).blocks
-
-
 def _token(path: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}".encode("utf-8", "replace")) - (1 << 63)
 
@@ -136,7 +185,7 @@ def _page_tokens(html: str | None) -> list[dict[str, int]]:
     page, found = _parse(html), {}
     if not page.blocks:
         return []
-    places = [(_token(path, text), i, i + 1) for i, (path, _, text) in enumerate(page.blocks)]
+    places = [(_token(path, text), i, i + 1) for i, (path, text) in enumerate((b.path, b.text) for b in page.blocks)]
     for token, begin, end in [(_PAGE, 0, 0), *places, *((_token("", name), at, at) for name, at in page.edges)]:
         entry = found.setdefault(token, {"token": token, "times": 0, "begin": begin, "end": end, "texts": 0})
         entry["times"] += 1
@@ -178,20 +227,27 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
             .groupBy("host", "pages").agg(F.flatten(F.collect_list("tokens")).alias("template")))
 
 
+def page_text(html: str | None, template: set[int]) -> str:
+    """The text of a page that fills the slots of its site's template."""
+    blocks = _parse(html).blocks
+    fixed = [_token(block.path, block.text) in template for block in blocks]
+    article = [i for i, block in enumerate(blocks) if block.article]
+    size = lambda places: sum(len(blocks[i].text) for i in places)
+    if article and fixed[article[0]] and 2 * size(i for i in article if fixed[i]) > size(article):
+        for i in article:
+            fixed[i] = False
+    for i in range(len(blocks) - 2, -1, -1):
+        if fixed[i] and blocks[i].heading and not fixed[i + 1]:
+            fixed[i] = not set(blocks[i].within[-1:]) <= set(blocks[i + 1].within)
+    slots = [i for i in range(len(blocks)) if not fixed[i]]
+    marked = [i for i in slots if blocks[i].article]
+    return "\n".join(blocks[i].text for i in (marked if 2 * size(marked) >= size(slots) else slots))
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (x for whole in batches for x in text_slices(whole, "html")):
-        texts = []
-        for html, pages, template in zip(batch.column("html"), batch.column("pages"), batch.column("template"), strict=True):
-            fixed, blocks = set(template.as_py() or ()), page_blocks(html.as_py())
-            slots = [(article, text) for path, article, text in blocks if _token(path, text) not in fixed]
-            marked = [text for article, text in slots if article]
-            whole = [text for _, article, text in blocks if article]
-            if (pages.as_py() or 0) < LAYOUT_PAGES and 2 * len(marked) < len(whole):
-                # Two or three pages that share most of an article are versions of it.
-                slots = [(article, text) for path, article, text in blocks if article or _token(path, text) not in fixed]
-                marked = whole
-            enough = 2 * sum(map(len, marked)) >= sum(len(text) for _, text in slots)
-            texts.append("\n".join(marked if enough else [text for _, text in slots]))
+        texts = [page_text(html.as_py(), set(template.as_py() or ()))
+                 for html, template in zip(batch.column("html"), batch.column("template"), strict=True)]
         yield pa.record_batch({"page": batch.column("page"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
 
@@ -209,6 +265,6 @@ def extract_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "u
     source = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
     templates = work.keep(deduce_templates(source.select("host", "html")), "templates")
     page_type = source.schema["page"].dataType.simpleString()
-    return (source.join(broadcast_if_small(templates, 10_000), "host", "left").select("page", "url", "html", "pages", "template")
+    return (source.join(broadcast_if_small(templates, 10_000), "host", "left").select("page", "url", "html", "template")
             .mapInArrow(_extract, f"page {page_type}, url string, text string")
             .withColumnsRenamed({"page": id_col, "url": url_col}))
