@@ -21,17 +21,21 @@ from tablescrub.llm.batches import text_slices
 from tablescrub.llm.storage import Workspace
 
 SAMPLE_ROWS = 20_000
+#: Probability from which a document is toxic. Below one half, as one let through does more harm than a clean one lost.
+REJECT_FROM = 0.4
+#: Features of the model, those that tell the classes apart best; rarer ones hardly change a score.
 MAX_FEATURES = 5_000
-STEM_BYTES = 6
+#: Lengths of the word beginnings that are features of their own.
+STEM_BYTES = (4, 5, 6)
 _FITTING_STEPS = 400
 #: Upper-case ASCII to lower case; other ASCII characters outside a-z and 0-9 to a space.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
 def features(text: bytes | None) -> set[bytes]:
-    """The distinct words of a text, and the beginnings of those longer than ``STEM_BYTES``."""
+    """The distinct words of a text, and their beginnings of ``STEM_BYTES`` bytes."""
     words = set(text.translate(_PLAIN).split()) if text else set()
-    return words | {w[:STEM_BYTES] + b"*" for w in words if len(w) >= STEM_BYTES}
+    return words | {w[:n] + b"*" for n in STEM_BYTES for w in words if len(w) >= n}
 
 
 @dataclass
@@ -129,7 +133,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
 
 
 def rate_toxicity(docs: DataFrame, model: SeverityModel | None, *, id_col: str = "doc_id", text_col: str = "text",
-                  reject_from: float = 0.5) -> DataFrame:
+                  reject_from: float = REJECT_FROM) -> DataFrame:
     """Expected severity of every document, and whether it is toxic.
 
     Returns ``id_col``, ``severity`` (0 to the highest grade), ``p_toxic`` (the probability
