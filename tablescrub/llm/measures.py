@@ -26,12 +26,24 @@ def _covered_words(grams: Column) -> Column:
     return F.when(F.size(F.array_distinct(grams)) == F.size(grams), 0).otherwise(let(numbered, repeated))
 
 
-def measure(text: Column) -> Column:
+#: Words of a stretch over which different words are counted.
+STRETCH = 2000
+
+
+def _varied_words(words: Column) -> Column:
+    """The sum, over stretches of ``STRETCH`` words, of the different words in each."""
+    stretches = positions(F.ceil(F.size(words) / STRETCH).cast("int"))
+    return F.aggregate(stretches, F.lit(0), lambda n, i: n + F.size(F.array_distinct(F.slice(words, i * STRETCH + 1, STRETCH))))
+
+
+def measure(text: Column, *, variety: bool = False) -> Column:
     """A struct of all measurements, so that the text is split into words only once.
 
     ``n_words`` (without ASCII white space), ``word_chars`` (characters in words),
     ``n_distinct_words``, ``n_symbols``, ``n_dup_lines`` (lines with a word, equal to an
-    earlier line) and ``n_repeat_words`` (in 3-word windows found twice or more).
+    earlier line) and ``n_repeat_words`` (in 3-word windows found twice or more). With ``variety``,
+    also ``n_varied_words``: different words in each stretch of ``STRETCH`` words, added up. Its
+    share of all words does not fall with a text's length.
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(SPACED_WORD))
@@ -45,6 +57,7 @@ def measure(text: Column) -> Column:
                         F.size(F.array_distinct(words)).cast("bigint").alias("n_distinct_words"),
                         F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
                         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
-                        let(grams, _covered_words).cast("bigint").alias("n_repeat_words"))
+                        let(grams, _covered_words).cast("bigint").alias("n_repeat_words"),
+                        *([_varied_words(words).cast("bigint").alias("n_varied_words")] if variety else []))
 
     return let(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0)), counts)

@@ -32,7 +32,7 @@ RULES = (
     Rule("many_symbols", "10 * n_symbols > n_words"),
     Rule("long_words", "word_chars > 20 * n_words"),
     Rule("repeated_lines", "n_dup_lines >= 3 AND 20 * n_dup_lines > n_words"),
-    Rule("few_distinct_words", "n_words >= 50 AND n_words < 2000 AND 4 * n_distinct_words < n_words"),
+    Rule("few_distinct_words", "n_words >= 50 AND 4 * n_varied_words < n_words"),
 )
 
 
@@ -58,7 +58,7 @@ def build_ledger(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     Null and blank texts measure 0 throughout. Other columns are not read; repeated rows and
     rows without an id get their own ledger rows.
     """
-    measured = docs.select(F.col(id_col).alias("doc"), measure(F.col(text_col)).alias("m")).select("doc", "m.*")
+    measured = docs.select(F.col(id_col).alias("doc"), measure(F.col(text_col), variety=True).alias("m")).select("doc", "m.*")
     bits = [F.when(F.expr(rule.fails), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(rules)]
     failures = sum(bits[1:], bits[0]).cast("bigint")
     return measured.withColumn("failures", failures).withColumnRenamed("doc", id_col)

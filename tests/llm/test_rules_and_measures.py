@@ -5,7 +5,7 @@ from collections import Counter
 
 from tablescrub.llm.measures import measure
 from tablescrub.llm.rule_ensemble import score_quality, tree_rules
-from tablescrub.llm.rule_ledger import BASE, FULL, ablation, build_ledger, fails
+from tablescrub.llm.rule_ledger import BASE, FULL, RULES, ablation, build_ledger, fails
 
 
 def _expected(text):
@@ -60,3 +60,12 @@ def test_quality_on_held_out_documents(spark):
     held_out = [r for r in rows if r[0] % 4 == 0]
     assert sum(scored[i].predicted == good for i, _, good in held_out) >= 0.95 * len(held_out)
     assert {r.score for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_variety_is_judged_alike_at_every_length(spark):
+    """Word salad from 300 made-up words fails, and words that keep changing pass, however long the text."""
+    salad = lambda n: " ".join(f"w{i * 7919 % 300}{i * i % 2}" if i % 2 else f"w{i * i % 299}" for i in range(n))
+    rows = [(n, salad(n)) for n in (1999, 2000, 2001, 9000)] + [(10_000 + n, " ".join(f"v{i % 1500}" for i in range(n))) for n in (1999, 2001, 9000)]
+    bit = 1 << [r.name for r in RULES].index("few_distinct_words")
+    got = {r.doc_id: bool(r.failures & bit) for r in build_ledger(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i < 10_000 for i, _ in rows}
