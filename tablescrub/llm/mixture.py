@@ -29,14 +29,19 @@ def share_budget(leaves: DataFrame, budget: int, weights: Mapping[tuple[str, ...
 
     ``leaves`` has ``path`` (an array of node names from the top, of one length) and
     ``capacity``. ``weights`` maps paths, of leaves and of inner nodes, to their weight
-    among siblings; others weigh 1.
+    among siblings; others weigh 1. What lies below a weight of 0 supplies nothing.
     """
     spark = leaves.sparkSession
+    barred = F.lit(False)
+    for node, weight in weights.items():
+        if weight <= 0:
+            barred = barred | (F.slice("path", 1, len(node)) == F.array(*map(F.lit, node)))
+    leaves = leaves.withColumn("room", F.when(barred, 0).otherwise(F.col("capacity")))
     depth = leaves.select(F.size("path").alias("n")).limit(1).collect()
     given = spark.createDataFrame([(list(k), float(v)) for k, v in weights.items()], "node array<string>, weight double")
     shares = leaves.select(F.slice("path", 1, 0).alias("parent")).distinct().withColumn("share", F.lit(float(budget)))
     for level in range(1, (depth[0].n if depth else 0) + 1):
-        nodes = (leaves.groupBy(F.slice("path", 1, level).alias("node")).agg(F.sum("capacity").cast("double").alias("capacity"))
+        nodes = (leaves.groupBy(F.slice("path", 1, level).alias("node")).agg(F.sum("room").cast("double").alias("capacity"))
                  .join(F.broadcast(given), "node", "left")
                  .withColumns({"weight": F.greatest(F.coalesce("weight", F.lit(1.0)), F.lit(0.0)),
                                "parent": F.slice("node", 1, level - 1)})

@@ -76,12 +76,15 @@ DOMAIN_WEIGHTS = {("web",): 4.0, ("news",): 2.0, ("reference",): 3.0, ("forum",)
 
 
 def draw_mixture(documents: DataFrame) -> DataFrame:
-    """Draws of half the corpus' tokens, shared out over domains, languages and sources."""
+    """As many tokens as the corpus holds, shared out anew over domains, languages and sources.
+
+    No document is drawn more than twice, so small branches run out and others stand in for them.
+    """
     domain = F.lit("other")
     for name, members in DOMAINS.items():
         domain = F.when(F.col("source").isin([f"src{i}" for i in members]), name).otherwise(domain)
     tree = documents.select("doc_id", "text", domain.alias("domain"), "lang", "source")
-    return mix_sources(tree, levels=["domain", "lang", "source"], weights=DOMAIN_WEIGHTS, budget_share=0.5)
+    return mix_sources(tree, levels=["domain", "lang", "source"], weights=DOMAIN_WEIGHTS, budget_share=1.0, max_epochs=2)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

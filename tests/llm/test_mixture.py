@@ -1,5 +1,6 @@
 """Budgets along a tree, and the draws that fill them."""
 
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -24,6 +25,45 @@ def test_shortage_goes_to_siblings_first(spark):
     assert sum(_quotas(spark, leaves, 10**6, {}).values()) == 2030
 
 
+def _shared(leaves, budget, weights):
+    """The same budget, shared out by recursion: ever more goes to all open children until they are full."""
+    def hold(prefix):
+        if any(weights.get(prefix[:i], 1) == 0 for i in range(1, len(prefix) + 1)):
+            return 0.0
+        return sum(c for p, c in leaves.items() if p[:len(prefix)] == prefix and all(weights.get(p[:i], 1) for i in range(1, len(p) + 1)))
+
+    def give(prefix, share):
+        if prefix in leaves:
+            return {prefix: share}
+        children = {p[:len(prefix) + 1] for p in leaves if p[:len(prefix)] == prefix}
+        given, open_ = dict.fromkeys(children, 0.0), {c for c in children if weights.get(c, 1) > 0 and hold(c) > 0}
+        while open_:
+            left = share - sum(given[c] for c in children - open_)
+            level = left / sum(weights.get(c, 1) for c in open_)
+            full = {c for c in open_ if hold(c) <= level * weights.get(c, 1)}
+            given |= {c: hold(c) if c in full else level * weights.get(c, 1) for c in open_}
+            if not full:
+                break
+            open_ -= full
+        return {leaf: q for c in children for leaf, q in give(c, given[c]).items()}
+
+    return give((), min(budget, hold(())))
+
+
+def test_random_trees_equal_recursion(spark):
+    assert _quotas(spark, {("a", "x"): 1000, ("a", "y"): 10, ("b", "z"): 1000}, 200, {("a", "x"): 0.0}) == {
+        ("a", "x"): 0, ("a", "y"): 10, ("b", "z"): 190}
+    for seed in range(5):
+        rng = random.Random(seed)
+        leaves = {tuple(rng.choice("abc") for _ in range(3)): rng.choice([0, 5, 80, 2000]) for _ in range(12)}
+        nodes = sorted({p[:i] for p in leaves for i in (1, 2, 3)})
+        weights = {n: rng.choice([0.0, 0.5, 3.0]) for n in nodes if rng.random() < 0.5}
+        budget = rng.choice([50, 500, 3000])
+        expected = _shared(leaves, budget, weights)
+        for path, quota in _quotas(spark, leaves, budget, weights).items():
+            assert abs(quota - expected[path]) <= 0.51, (seed, path)
+
+
 def test_draws_fill_quotas(spark):
     rows = [(i, "w " * (i % 7 + 1), "a" if i % 10 else "b", None if i % 5 else "s") for i in range(3000)]
     rows += [(5000, None, "a", "s"), (5001, "", "a", "s"), (None, "w", "a", "s")]
