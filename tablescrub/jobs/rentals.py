@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from tablescrub.functions.text import parse_numeric_text
 from tablescrub.operators import cleaning, detectors, fences, findings, profile, versions
 from tablescrub.operators.rows import with_row_id
 from tablescrub.plans import pipelines
-from tablescrub.session import state_folder, work_folder
+from tablescrub.session import latest_output, new_output, state_folder, stored
 from tablescrub.sources.tables import read_table
 from tablescrub.sources.tsv import read_tsv, write_tsv
 
@@ -22,6 +21,8 @@ AMOUNTS = ("total_units", "gross_sqft", "est_gross_income", "gross_income_per_sq
            "comp_gross_sqft")
 # Columns that arrive as numbers.
 PLAIN_NUMBERS = ("year_built", "report_year", "latitude", "longitude")
+# Amounts that are judged together, as they grow with a building.
+TOGETHER = ("gross_sqft", "est_gross_income", "est_expense", "full_market_value")
 # Other text columns.
 TEXT = ("bbl", "address", "neighborhood", "building_class")
 
@@ -39,18 +40,26 @@ def clean_rentals(df: DataFrame) -> DataFrame:
 
 
 def clean_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the landed rental table and write it as a headed TSV; returns the written table."""
-    df = rental_comps(spark, data_dir)
-    cleaned = clean_rentals(df)
-    out = f"{work_folder(spark, 'clean_rental_comps')}/cleaned"
-    write_tsv(cleaned, out, mode="overwrite")
-    return read_tsv(spark, out, schema=cleaned.schema)
+    """Clean the landed rental table and write it as a headed TSV; returns the written table.
+
+    It takes the place of the table that the last run wrote.
+    """
+    cleaned = clean_rentals(rental_comps(spark, data_dir))
+    write_tsv(cleaned, new_output(spark, "clean_rental_comps", data_dir))
+    return read_tsv(spark, latest_output(spark, "clean_rental_comps", data_dir), schema=cleaned.schema)
+
+
+def scrub_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, remove univariate vote losers, refit, remove multivariate vote losers; write the result."""
+    cleaned = with_row_id(clean_rentals(rental_comps(spark, data_dir)), "rid")
+    out = new_output(spark, "scrub_rental_comps", data_dir)
+    return pipelines.scrub_table(cleaned, "rid", [*AMOUNTS, *PLAIN_NUMBERS], TOGETHER, output=out).drop("rid")
 
 
 def detect_text_columns_rental_comps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and frequency outliers of every text column of the cleaned rental table."""
     cleaned = clean_rentals(rental_comps(spark, data_dir))
-    long = profile.long_text(cleaned, TEXT, ids=IDS).persist(StorageLevel.MEMORY_AND_DISK)
+    long = stored(profile.long_text(cleaned, TEXT, ids=IDS), "texts")
     length = detectors.length_outliers(long, "value", keys=["col_name"])
     freq = detectors.frequency_outliers(long, "value", keys=["col_name"])
     return length.select(*IDS, "col_name", F.lit("length").alias("method"),

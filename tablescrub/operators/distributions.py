@@ -14,19 +14,25 @@ the log sums), so any number of columns or groups is fitted in two passes.
 
 The family with the highest log-likelihood wins (ties in the order Gaussian, beta,
 gamma), and values strictly outside its 1% and 99% quantiles are flagged.
+
+``free_distribution_outliers`` also fits where the support begins and ends, on binned values.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescrub.functions import special
 from tablescrub.functions.numeric import finite_or_null
 from tablescrub.functions.text import as_col
+from tablescrub.operators.fences import long_values
 from tablescrub.operators.keys import broadcast_if_small, join_on_keys, quoted, settled, with_group_keys
 
 FAMILIES = ("normal", "beta", "gamma")
@@ -208,3 +214,107 @@ def distribution_outliers(df: DataFrame, value: str | Column, *, keys: Sequence[
     if not user_keys:
         out = out.drop(gkeys[0])
     return out
+
+
+# Free location and scale
+
+#: Distances of the support's ends from the extreme values, as powers of ten of the values' range.
+_NEAREST, _FARTHEST = -9.0, 1.5
+#: A family with fewer parameters is preferred if its mean log-density is at most this much lower.
+_SIMPLER = 0.001
+_FREE_FITS = ("col_name string, family string, params array<double>, low double, high double, mean_log_density double")
+
+
+def _bounded_beta(mean: float, variance: float, log_u: float, log_v: float) -> tuple[float, float, float]:
+    """Shapes of at least 1 and the mean log-density, for values scaled to 0..1."""
+    def level(a: float, b: float) -> float:
+        return (a - 1) * log_u + (b - 1) * log_v - (math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b))
+
+    fit = _fit_beta(1, mean, variance, log_u, log_v, "mle")
+    if fit and fit[0] >= 1 and fit[1] >= 1:
+        return fit[0], fit[1], level(fit[0], fit[1])
+    # The likelihood has one top, so with a shape below 1 the best allowed one is at the edge.
+    edge = [(1.0, max(1.0, -1 / log_v)), (max(1.0, -1 / log_u), 1.0)]
+    return max(((a, b, level(a, b)) for a, b in edge), key=lambda found: found[2])
+
+
+def fit_free(values: np.ndarray, counts: np.ndarray) -> dict | None:
+    """The likeliest Gaussian, beta or gamma distribution of counted values, its support fitted too.
+
+    Shapes are at least 1, which keeps the likelihood finite. For each distance of the support's
+    ends from the extreme values, the best shapes follow from a few sums; distances are searched
+    on ever finer grids. ``None`` with fewer than two distinct values.
+    """
+    share, least, most = counts / counts.sum(), values.min(), values.max()
+    if least == most:
+        return None
+    mean = float(share @ values)
+    variance, size = float(share @ (values - mean) ** 2), float(most - least)
+
+    def gamma(near: float) -> tuple[float, dict]:
+        loc = least - size * 10 ** near
+        away, logs = mean - loc, float(share @ np.log(values - loc))
+        shape = (_fit_gamma(1, away, logs, variance, "mle") or (1.0,))[0]
+        shape = max(shape, 1.0)
+        scale = away / shape
+        level = (shape - 1) * logs - shape - math.lgamma(shape) - shape * math.log(scale)
+        return level, {"family": "gamma", "loc": loc, "scale": scale, "shape_a": shape, "shape_b": None}
+
+    def beta(near: float, far: float) -> tuple[float, dict]:
+        loc, end = least - size * 10 ** near, most + size * 10 ** far
+        width = end - loc
+        a, b, level = _bounded_beta((mean - loc) / width, variance / width ** 2, float(share @ np.log((values - loc) / width)),
+                                    float(share @ np.log((end - values) / width)))
+        return level - math.log(width), {"family": "beta", "loc": loc, "scale": width, "shape_a": a, "shape_b": b}
+
+    found = [(-0.5 * (math.log(2 * math.pi * variance) + 1),
+              {"family": "normal", "loc": mean, "scale": math.sqrt(variance), "shape_a": None, "shape_b": None})]
+    for family, ends in ((gamma, 1), (beta, 2)):
+        step = 1.3
+        grid = np.arange(_NEAREST, _FARTHEST + step, step)
+        best = max(((*family(*at), at) for at in itertools.product(grid, repeat=ends)), key=lambda f: f[0])
+        while step > 0.01:
+            step /= 3
+            around = itertools.product(*[[c + i * step for i in range(-3, 4) if c + i * step >= _NEAREST] for c in best[2]])
+            best = max([best, *((*family(*at), at) for at in around)], key=lambda f: f[0])
+        found.append(best[:2])
+    most_likely = max(level for level, _ in found)
+    level, fit = next(f for f in found if f[0] >= most_likely - _SIMPLER)
+    return fit | {"mean_log_density": level}
+
+
+def free_distribution_outliers(df: DataFrame, rid: str, columns: Sequence[str]) -> DataFrame:
+    """Values outside the 1% and 99% quantiles of each column's best distribution, support fitted freely.
+
+    Returns for each row and column with a finite value ``rid``, ``col_name``, ``value``,
+    ``family``, ``params`` (shapes, then location and scale), ``low``, ``high`` and
+    ``is_outlier``. Columns with one distinct value have no family and no outliers.
+
+    Values are summed up in bins that are narrow near the mean and grow with the distance from
+    it, so a column is fitted by one small task, however many rows it has.
+    """
+    long = long_values(df, columns, ids=[rid]).where(F.abs("x") < F.lit(math.inf))
+    scales = settled(long.groupBy("col_name").agg(F.avg("x").alias("_m"), F.stddev_pop("x").alias("_s")))
+    z = F.when(F.col("_s") > 0, (F.col("x") - F.col("_m")) / F.col("_s")).otherwise(0.0)
+    place = F.round(F.asinh(z / 0.001) * 1000)
+    bins = long.join(scales, "col_name").groupBy("col_name", place.alias("bin")).agg(
+        F.count("*").alias("n"), F.avg("x").alias("centre"), F.min("x").alias("least"), F.max("x").alias("most"))
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("bin")
+        centre = group["centre"].to_numpy(float)
+        centre[0], centre[-1] = group["least"].min(), group["most"].max()
+        found = fit_free(centre, group["n"].to_numpy(float))
+        name = group["col_name"].iloc[0]
+        if found is None:
+            return pd.DataFrame([[name, None, None, None, None, None]], columns=["col_name", "family", "params", "low", "high", "mean_log_density"])
+        params = [found[c] for c in ("shape_a", "shape_b", "loc", "scale") if found[c] is not None]
+        return pd.DataFrame([[name, {"normal": "gaussian"}.get(found["family"], found["family"]), params, fit_quantile(found, LOWER_P),
+                              fit_quantile(found, UPPER_P), found["mean_log_density"]]],
+                            columns=["col_name", "family", "params", "low", "high", "mean_log_density"])
+
+    # A stated number of partitions keeps adaptive execution from putting all fits into one task.
+    fits = settled(bins.repartition(4 * len(columns), "col_name").groupBy("col_name").applyInPandas(fit, _FREE_FITS))
+    outside = F.coalesce((F.col("x") < F.col("low")) | (F.col("x") > F.col("high")), F.lit(False))
+    return long.join(fits, "col_name").select(rid, "col_name", F.col("x").alias("value"), "family", "params", "low", "high",
+                                              outside.alias("is_outlier"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,28 @@ def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{root.rstrip('/')}/{job}-{of_tables}"
 
 
+def new_output(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where this run of a job writes its table; the next run and other jobs find it by ``latest_output``.
+
+    Outputs stay under ``spark.tablescrub.stateDir``, or the session's warehouse without that
+    setting. Each run writes a folder of its own, so one that fails leaves the last table as it is.
+    """
+    return f"{_outputs(spark, job, data_dir)}/v{time.time_ns():020d}"
+
+
+def latest_output(spark: SparkSession, job: str, data_dir: str) -> str | None:
+    """The folder of the last finished table of a job, if there is one."""
+    root = _outputs(spark, job, data_dir)
+    done = [name for name in list_dirs(spark, root) if committed(spark, f"{root}/{name}")]
+    return f"{root}/{max(done)}" if done else None
+
+
+def _outputs(spark: SparkSession, job: str, data_dir: str) -> str:
+    root = spark.conf.get("spark.tablescrub.stateDir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    of_tables = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/tablescrub-outputs/{job}-{of_tables}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -54,3 +54,25 @@ def test_distance_to_the_likeliest_component(spark):
             found.append((weight * math.exp(-square / 2) / math.sqrt(np.linalg.det(cov)), math.sqrt(square)))
         best = max(range(2), key=lambda i: found[i][0])
         assert row.component == best and math.isclose(row.mahalanobis, found[best][1], abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("family", ["gamma", "beta", "normal"])
+def test_free_fit_recovers_shifted_distributions(family):
+    rng = np.random.default_rng(3)
+    x = {"gamma": 40 + rng.gamma(3, 2, 20_000), "beta": -5 + 20 * rng.beta(2, 4, 20_000), "normal": rng.normal(7, 2, 20_000)}[family]
+    true = {"gamma": (40, 2.0), "beta": (-5, 20.0), "normal": (7, 2.0)}[family]
+    fit = distributions.fit_free(x, np.ones(len(x)))
+    tails = [distributions.fit_quantile(fit, p) for p in (0.01, 0.99)]
+    assert np.allclose(tails, np.quantile(x, [0.01, 0.99]), atol=0.03 * (x.max() - x.min()))
+    assert fit["family"] == family and abs(fit["loc"] - true[0]) < 0.3
+    assert distributions.fit_free(np.array([3.0]), np.array([9.0])) is None
+
+
+def test_free_outliers_of_each_column(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, float(v), 4.0) for i, v in enumerate(10 + rng.gamma(2, 1, 3000))] + [(9000, float("nan"), None), (9001, 90.0, 4.0)]
+    got = distributions.free_distribution_outliers(spark.createDataFrame(rows, "rid long, a double, b double"), "rid", ["a", "b"]).collect()
+    assert {r.family for r in got if r.col_name == "b"} == {None} and not any(r.is_outlier for r in got if r.col_name == "b")
+    a = {r.rid: r for r in got if r.col_name == "a"}
+    assert len(a) == 3001 and a[9001].is_outlier and len({tuple(r.params) for r in a.values()}) == 1
+    assert all(r.is_outlier == (r.value < r.low or r.value > r.high) for r in a.values())
