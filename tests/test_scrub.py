@@ -11,17 +11,17 @@ from tablescrub.session import latest_output, new_output
 
 
 def _rows(n=600):
-    """A measure with one wild value, and one with three groups of rows and a row between them."""
+    """A measure with one wild value, and two with three groups of rows and a row between them."""
     rnd = random.Random(2)
     rows = []
     for i in range(n):
-        rows.append((i, rnd.gauss(100, 10), 1000 * (i % 3) + rnd.gauss(0, 10), "kept"))
-    return rows + [(9000, 5000.0, 1000.0, "wild"), (9001, 100.0, 1300.0, "apart"), (9002, 100.0, 0.0, " N/A ")]
+        rows.append((i, rnd.gauss(100, 10), 1000 * (i % 3) + rnd.gauss(0, 10), 500 * (i % 3) + rnd.gauss(0, 5), "kept"))
+    return rows + [(9000, 5000.0, 1000.0, 500.0, "wild"), (9001, 100.0, 1300.0, 650.0, "apart"), (9002, 100.0, 0.0, 0.0, " N/A ")]
 
 
 def test_both_removals(spark, scratch):
-    df = spark.createDataFrame(_rows(), "rid long, a double, b double, note string")
-    out = pipelines.scrub_table(df, "rid", ["a"], ["a", "b"], output=f"{scratch}/scrubbed")
+    df = spark.createDataFrame(_rows(), "rid long, a double, b double, c double, note string")
+    out = pipelines.scrub_table(df, "rid", ["a"], ["b", "c"], output=f"{scratch}/scrubbed")
     left = {r.rid for r in out.collect()}
     assert not left & {9000, 9001, 9002}
     assert len(left) > 0.9 * len(_rows())
