@@ -5,4 +5,11 @@ expressions, aggregates, joins and MLlib estimators. Only statistics and model
 parameters (quartiles, fences, centres) ever reach the Spark driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in Python workers travel with their code, so workers need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
