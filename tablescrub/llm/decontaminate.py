@@ -2,10 +2,12 @@
 
 Every text is reduced to fingerprints: of the hashes of ``gram`` words in a row, the
 smallest in each sliding window is kept. Any ``span`` words that two texts share contain
-at least one fingerprint of both, at the same place. So only fingerprints are joined, and
-each hit is then extended word by word to both sides. Each fingerprint carries the hashes
-of the words around it, as far as a span that contains it can reach, so no text is read or
-moved again to extend a hit.
+at least one fingerprint of both, at the same place. An item shorter than a span is a
+fingerprint as a whole, and stretches of its length in documents are its counterparts.
+
+Documents are searched in two steps. All of them are read once, and their bare fingerprints
+are looked up among those of the benchmark. Only documents with a hit are read again: each
+hit is extended word by word to both sides, as far as a span that contains it can reach.
 """
 
 from __future__ import annotations
@@ -20,14 +22,15 @@ from tablescrub.operators.keys import broadcast_if_small
 GRAM = 5
 
 
-def _fingerprints(hashes: Column, gram: int, span: int) -> Column:
-    """``(gram, place, before, after)`` of the winnowed grams in an array of word hashes.
+def _grams(hashes: Column, gram: int) -> Column:
+    """The hash of each ``gram`` words in a row, in order."""
+    return F.transform(positions(F.size(hashes) - (gram - 1)),
+                       lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(gram)]))
 
-    ``before`` holds the hashes left of the gram, nearest first; ``after`` starts with the gram.
-    """
+
+def _winnowed(hashes: Column, gram: int, span: int) -> Column:
+    """``(gram, place)`` of the fingerprints in an array of word hashes."""
     window = span - gram + 1
-    grams = F.transform(positions(F.size(hashes) - (gram - 1)),
-                        lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(gram)]))
 
     def select(all_grams: Column) -> Column:
         least = F.transform(positions(F.size(all_grams) - (window - 1)),
@@ -40,13 +43,21 @@ def _fingerprints(hashes: Column, gram: int, span: int) -> Column:
             return F.transform(starts, lambda i: i + F.array_position(
                 F.slice(all_grams, i + 1, window), F.get(smallest, i)).cast("int") - 1)
 
-        return F.transform(let(least, places), lambda p: F.struct(
-            F.get(all_grams, p).alias("gram"), p.alias("place"),
-            F.reverse(F.slice(hashes, F.greatest(p - (span - gram), F.lit(0)) + 1,
-                              F.least(p, F.lit(span - gram)))).alias("before"),
-            F.slice(hashes, p + 1, span).alias("after")))
+        return F.transform(let(least, places), lambda p: F.struct(F.get(all_grams, p).alias("gram"), p.alias("place")))
+
+    return let(_grams(hashes, gram), select)
 
-    return let(grams, select)
+
+def _stretches(hashes: Column, length: int) -> Column:
+    """``(gram, place)`` of every ``length`` words in a row."""
+    return F.transform(_grams(hashes, length), lambda g, i: F.struct(g.alias("gram"), i.alias("place")))
+
+
+def _surroundings(hashes: Column, place: Column, gram: int, span: int) -> list[Column]:
+    """``before``: hashes left of a fingerprint, nearest first; ``after``: hashes from its start on."""
+    reach = span - gram
+    return [F.reverse(F.slice(hashes, F.greatest(place - reach, F.lit(0)) + 1, F.least(place, F.lit(reach)))).alias("before"),
+            F.slice(hashes, place + 1, span).alias("after")]
 
 
 def _shared_length(left: Column, right: Column) -> Column:
@@ -60,21 +71,37 @@ def _word_hashes(text: str) -> Column:
     return F.transform(plain_words(F.col(text)), lambda w: F.xxhash64(w))
 
 
-def _spans(docs: DataFrame, items: DataFrame, gram: int, span: int) -> DataFrame:
-    """``doc, item, first, last``: words ``[first, last)`` of a document that an item shares."""
-    def exploded(table: DataFrame, key: str) -> DataFrame:
-        found = let(_word_hashes("text"), lambda h: _fingerprints(h, gram, span))
-        return table.select(key, F.explode(found).alias("f")).select(
-            key, F.col("f.gram"), *[F.col(f"f.{c}").alias(f"{key}_{c}") for c in ("place", "before", "after")])
+def _spans(docs: DataFrame, items: DataFrame, gram: int, span: int, work: Workspace) -> DataFrame:
+    """``doc, item, first, last``: words ``[first, last)`` of a document that an item shares.
 
-    wanted = exploded(items, "item")
-    hits = exploded(docs, "doc").join(broadcast_if_small(wanted), "gram")
-    left = _shared_length(F.col("doc_before"), F.col("item_before"))
-    right = _shared_length(F.col("doc_after"), F.col("item_after"))
-    return (hits.select("doc", "item", "doc_place", left.alias("left"), right.alias("right"))
-            .where(F.col("left") + F.col("right") >= span)
-            .select("doc", "item", (F.col("doc_place") - F.col("left")).alias("first"),
-                    (F.col("doc_place") + F.col("right")).alias("last")))
+    A shared passage counts from ``span`` words on, or as a whole if the item is shorter.
+    """
+    # Lengths below a span are at most span - 1 different numbers.
+    short = sorted(r.length for r in items.where(F.col("length") < span).select("length").distinct().collect())
+
+    def of_item(hashes: Column) -> Column:
+        found = _winnowed(hashes, gram, span)
+        for n in short:
+            found = F.when(F.size(hashes) == n, _stretches(hashes, n)).otherwise(found)
+        return F.transform(found, lambda f: F.struct(f["gram"].alias("gram"), *_surroundings(hashes, f["place"], gram, span)))
+
+    # An item that repeats itself has equal fingerprints in equal surroundings; one of them will do.
+    wanted = work.keep(items.select("item", F.least("length", F.lit(span)).alias("needed"), F.inline(let(_word_hashes("text"), of_item)))
+                       .select("item", "needed", "gram", F.col("before").alias("item_before"), F.col("after").alias("item_after"))
+                       .distinct(), "fingerprints")
+    every = lambda h: F.concat(_winnowed(h, gram, span), *[_stretches(h, n) for n in short])
+    hits = docs.select("doc", F.inline(let(_word_hashes("text"), every))).join(
+        broadcast_if_small(wanted.select("gram").distinct()), "gram", "left_semi")
+    places = work.keep(hits.groupBy("doc").agg(F.collect_set(F.struct("gram", "place")).alias("found")), "places")
+
+    around = lambda h: F.transform("found", lambda f: F.struct(
+        f["gram"].alias("gram"), f["place"].alias("place"), *_surroundings(h, f["place"], gram, span)))
+    extended = docs.join(places, "doc").select("doc", F.inline(let(_word_hashes("text"), around)))
+    left, right = _shared_length(F.col("before"), F.col("item_before")), _shared_length(F.col("after"), F.col("item_after"))
+    return (extended.join(broadcast_if_small(wanted), "gram")
+            .select("doc", "item", "needed", "place", left.alias("left"), right.alias("right"))
+            .where(F.col("left") + F.col("right") >= F.col("needed"))
+            .select("doc", "item", (F.col("place") - F.col("left")).alias("first"), (F.col("place") + F.col("right")).alias("last")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -97,10 +124,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
                                        F.size(plain_words(F.col(item_text_col))).alias("length"))
                       .where("item IS NOT NULL AND length > 0"), "items")
     searched = source.where("doc IS NOT NULL AND text IS NOT NULL")
-    hits = _spans(searched, items.where(F.col("length") >= span), min(GRAM, span), span)
-    # Items shorter than a span: their lengths are at most span - 1 different numbers.
-    for row in items.where(F.col("length") < span).select("length").distinct().collect():
-        hits = hits.union(_spans(searched, items.where(F.col("length") == row.length), row.length, row.length))
+    hits = _spans(searched, items, min(GRAM, span), span, work)
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"] - 1))))
     by_doc = work.keep(
         hits.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans"),
