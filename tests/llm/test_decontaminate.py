@@ -3,6 +3,7 @@
 import random
 import re
 
+from tablescrub.llm.columns import count_plain_words, plain_words
 from tablescrub.llm.decontaminate import find_contamination
 
 
@@ -54,3 +55,10 @@ def test_odd_rows(spark):
     assert got == [(-1, 20, 0, []), (1, 1, 20, ["3"]), (1, 20, 20, ["3"])]
     assert find_contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
     assert find_contamination(docs.limit(0), items).count() == 0
+
+
+def test_words_of_any_character(spark):
+    text = "".join(a + chr(c) for c in [*range(1, 0x250), 0x2028, 0xFFFD, 0x1F600, 0x10FFFF] for a in "xZ")
+    table = spark.createDataFrame([(text,)], "text string")
+    found = table.select(plain_words(table.text).alias("words"), count_plain_words(table.text).alias("n")).first()
+    assert found.words == _words(text) and found.n == len(found.words)
