@@ -109,14 +109,17 @@ def clean_landed_tsv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _side_by_side(kept: DataFrame, names: dict[str, list[str]]) -> DataFrame:
     """``rid, dataset_id, m0, m1, ..``: each dataset's named columns, then zeros up to the widest one.
 
-    Lines of files whose header repeats a name are left out, as their columns cannot be told apart.
+    Where a file's header repeats a name, the first of these columns that holds a number counts.
     """
     known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("dataset_id")]
-    by_name = F.map_from_entries(F.filter(F.arrays_zip("header", "numbers"), lambda c: F.array_contains("names", c["header"])))
-    named = (kept.where(F.col("dataset_id").isin(*names)).withColumn("names", known)
-             .where(F.size(F.array_distinct("header")) == F.size("header")).withColumn("values", by_name))
+    numbers = F.filter(F.arrays_zip("header", "numbers"), lambda c: c["numbers"].isNotNull())
+    named = kept.where(F.col("dataset_id").isin(*names)).withColumns({"names": known, "values": numbers})
+
+    def value(i: int):
+        return F.get(F.filter("values", lambda c: c["header"] == F.get("names", F.lit(i))), F.lit(0))["numbers"]
+
     return named.select("rid", "dataset_id", *[
-        F.when(F.size("names") > i, F.col("values")[F.get("names", F.lit(i))]).otherwise(0.0).alias(f"m{i}")
+        F.when(F.size("names") > i, value(i)).otherwise(0.0).alias(f"m{i}")
         for i in range(max(map(len, names.values())))]).checkpoint()
 
 

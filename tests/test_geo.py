@@ -106,3 +106,20 @@ def test_marker_label_rounds_the_stored_value(spark):
     df = spark.createDataFrame([(i, v, v, 0) for i, v in enumerate(values)], "rid long, lat double, lon double, cluster_id long")
     labels = [r.label for r in geo.map_layer(df, "lat", "lon", "rid").orderBy("rid").collect()]
     assert labels == [f"lat: {v:.5f}, long: {v:.5f}<br>rid: {i}, cluster_id: 0" for i, v in enumerate(values)]
+
+
+def test_neighbour_pairs_equal_all_distances(spark):
+    rng = random.Random(6)
+    centres = [(40.7, -74.0), (0.0, 179.999), (0.0, -179.999), (89.995, 20.0), (-33.0, 0.0)]
+    places = list({(round(max(-90.0, min(90.0, a + rng.gauss(0, 0.01))), 4), round(b + rng.gauss(0, 0.01), 4)) for a, b in centres for _ in range(40)})
+    sites = spark.createDataFrame([(a, b, i + 1) for i, (a, b) in enumerate(places)], "lat double, lon double, weight long")
+    found = {((r.lat_a, r.lon_a), (r.lat_b, r.lon_b)): (r.weight_a, r.weight_b, r.distance_km) for r in geo.neighbor_pairs(sites).collect()}
+    expected = {(a, b): (i + 1, j + 1) for i, a in enumerate(places) for j, b in enumerate(places) if i != j and _km(a, b) <= 2}
+    assert {k: v[:2] for k, v in found.items()} == expected
+    assert all(abs(v[2] - _km(*k)) < 1e-6 for k, v in found.items())
+
+
+def test_summary_counts_clusters_and_noise(spark):
+    labelled = spark.createDataFrame([(0, True), (0, False), (3, True), (-1, False), (-1, False)], "cluster_id long, is_core boolean")
+    assert tuple(geo.dbscan_summary(labelled, 9).first()) == (9, 4, 5, 2, 2, 2)
+    assert tuple(geo.dbscan_summary(labelled.limit(0), 2).first()) == (2, 2, 0, 0, 0, 0)

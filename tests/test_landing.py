@@ -6,6 +6,7 @@ All file contents here are made up for the tests.
 import datetime as dt
 from pathlib import Path
 
+from tablescrub.jobs import landing_jobs
 from tablescrub.operators import landing
 
 FILES = [(1, "a", "x.tsv", 5), (2, "b", "y.tsv", None), (3, "c", "z.tsv", None), (4, "a", "w.tsv", 0)]
@@ -57,3 +58,11 @@ def test_times_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [r["at"] for r in got] == [dt.datetime(2025, 3, 9, 2, 30), None, dt.datetime(1969, 7, 1, 12, 0, 5)]
+
+
+def test_files_with_repeated_column_names_take_part(spark):
+    rows = [(1, "a", ["x", "y"], [1.0, 2.0]), (2, "a", ["y", "x", "x"], [4.0, 3.0, 9.0]), (3, "a", ["x", "x", "y"], [None, 5.0, 6.0]),
+            (4, "b", ["z"], [7.0]), (5, "c", ["x"], [8.0]), (6, "a", ["x"], [1.0])]
+    kept = spark.createDataFrame(rows, "rid long, dataset_id string, header array<string>, numbers array<double>")
+    found = landing_jobs._side_by_side(kept, {"a": ["x", "y"], "b": ["z"]})
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 1.0, 2.0), (2, "a", 3.0, 4.0), (3, "a", 5.0, 6.0), (4, "b", 7.0, 0.0), (6, "a", 1.0, None)]
