@@ -154,8 +154,8 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, *, id_c
     maybe_shared = screened.where("NOT alone")
     grouped = work.keep(maybe_shared.groupBy("node").agg(
         F.min("depth").alias("depth"), F.min("conv").alias("conv"), F.count("*").alias("n_convs"), F.first("parent").alias("parent"),
-        F.first("before").alias("before"), F.count_if("last").alias("n_ends"), F.min(F.when(F.col("last"), F.col("conv"))).alias("first_end")),
-        "grouped")
+        F.first("before").alias("before"), F.count_if("last").alias("n_ends"), F.min(F.when(F.col("last"), F.col("conv"))).alias("first_end"),
+        F.first("parent_alone").alias("parent_alone")), "grouped")
     # Nodes of one conversation, and among them the first one below a node that may be shared.
     tails = screened.where("alone")
     branches = tails.where("NOT parent_alone")
@@ -174,13 +174,15 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, *, id_c
         F.sum("leaf").alias("n_leaves"), F.sum(F.greatest(F.col("read_before") - F.col("before"), F.lit(0))).alias("saved_tokens"))
 
     whole = shared.join(below, "node").select(
-        "node", "depth", "conv", "n_convs", "parent", "n_children", "n_leaves", "saved_tokens", "n_ends", "first_end")
+        "node", "depth", "conv", "n_convs", "parent", "n_children", "n_leaves", "saved_tokens", "n_ends", "first_end", "parent_alone")
     one = lambda flag: F.col(flag).cast("bigint")
     single = [F.lit(1).cast("bigint").alias("n_convs"), "parent", (1 - one("last")).alias("n_children"), F.lit(1).cast("bigint").alias("n_leaves"),
               F.lit(0).cast("bigint").alias("saved_tokens"), one("last").alias("n_ends"), F.when(F.col("last"), F.col("conv")).alias("first_end")]
     owners = shared.select(F.col("node").alias("parent"), F.col("conv").alias("parent_conv"))
     inner = tails.where("parent_alone").select("node", "depth", "conv", *single, F.col("conv").alias("parent_conv"))
-    grown = whole.unionByName(branches.select("node", "depth", "conv", *single))
+    # A node that the sketch could not clear may still lie below one that it did: both belong to one conversation.
+    uncleared = whole.where("parent_alone").drop("parent_alone").withColumn("parent_conv", F.col("conv"))
+    grown = whole.where("NOT parent_alone").drop("parent_alone").unionByName(branches.select("node", "depth", "conv", *single))
     under_shared = work.keep(grown.where("depth > 1").join(owners, "parent").select(*inner.columns), "under_shared")
     tops = work.keep(grown.where("depth = 1"), "tops")
 
@@ -192,7 +194,7 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, *, id_c
     no_turns = silent.agg(F.min("conv").alias("first_end"), F.count("*").alias("n_ends")).first()
     below_root = tops.agg(F.count("*").alias("n_children"), F.coalesce(F.sum("n_leaves"), F.lit(1)).alias("n_leaves"),
                           F.coalesce(F.sum("saved_tokens"), F.lit(0)).alias("saved_tokens")).first()
-    nodes = tops.withColumn("parent_conv", F.lit(everyone.conv)).unionByName(under_shared).unionByName(inner)
+    nodes = tops.withColumn("parent_conv", F.lit(everyone.conv)).unionByName(under_shared).unionByName(inner).unionByName(uncleared)
     if everyone.n_convs:
         facts = {"node": _root(), "depth": F.lit(0)} | {name: F.lit(value) for row in (everyone, no_turns, below_root)
                                                      for name, value in row.asDict().items()}

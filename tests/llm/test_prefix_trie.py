@@ -61,6 +61,15 @@ def test_too_small_a_sketch_only_shuffles_more(spark, monkeypatch):
     assert _rows(with_end_digests(build_trie(*_tables(spark, talks)))) == _expected(talks)
 
 
+def test_a_sketch_that_clears_only_some_nodes_loses_none(spark, monkeypatch):
+    """Where a node of one conversation is not proven alone, but the node above it is, both stay."""
+    talks = _talks(4, n=40) | {c: tuple(("user", f"made up {c} {i}") for i in range(6)) for c in range(100, 140)}
+    blocks = prefix_trie._BLOCK_BITS
+    monkeypatch.setattr(prefix_trie, "SKETCH_BITS", (blocks, blocks))
+    monkeypatch.setattr(prefix_trie, "_cells", lambda nodes, bits: (nodes.field(0).to_numpy(zero_copy_only=False) % 300)[None, :])
+    assert _rows(with_end_digests(build_trie(*_tables(spark, talks)))) == _expected(talks)
+
+
 def test_ends_name_the_node_of_each_conversation(spark):
     talks = _talks(3, n=20)
     trie = build_trie(*_tables(spark, talks))
