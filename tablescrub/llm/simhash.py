@@ -100,7 +100,8 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
     reached = (halves.select("half", "value", "print", "node", F.explode(steps).alias("step"))
                .select("half", F.col("value").bitwiseXOR(F.col("step")).alias("anchor"), "print", F.col("node").alias("dst")))
     near = F.bit_count(F.col("home_print").bitwiseXOR(F.col("print"))) <= max_distance
-    return at_home.join(reached, ["half", "anchor"]).where((F.col("home_print") < F.col("print")) & near).select("src", "dst")
+    # Sizes are estimated without the copies made here, so Spark could take either side for small enough to broadcast.
+    return at_home.join(reached.hint("merge"), ["half", "anchor"]).where((F.col("home_print") < F.col("print")) & near).select("src", "dst")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",

@@ -50,3 +50,10 @@ def test_groups(spark):
     assert got == sorted([(-1, prints[5], top), (3, prints[3], 3), (4, prints[4], 4), (4, prints[4], 4), (5, prints[5], top),
                           (7, "0" * 16, 7), (8, "0" * 16, 7), (9, prints[5], top)])
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_of_fingerprints_are_never_broadcast(spark):
+    """Each fingerprint becomes dozens of rows, more than a driver can hold, whatever the size of the table."""
+    prints = spark.range(100).select(F.xxhash64("id").alias("print"), F.col("id").alias("node"))
+    plan = links(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
