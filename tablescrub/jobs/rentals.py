@@ -141,7 +141,7 @@ def detect_numeric_columns_rental_comps(spark: SparkSession, data_dir: str) -> D
 
     Cleaned rows that repeat are each reported.
     """
-    cleaned = clean_rentals(rental_comps(spark, data_dir))
+    cleaned = stored(clean_rentals(rental_comps(spark, data_dir)), "cleaned")
     long = fences.long_values(cleaned, [*AMOUNTS, *PLAIN_NUMBERS], ids=IDS)
     fence = fences.adaptive_fence(long, "x", keys=["col_name"])
     sparse = detectors.histogram_outliers(long, "x", keys=["col_name"])

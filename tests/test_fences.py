@@ -127,3 +127,10 @@ def test_iqr_flags_and_fixed_fence(spark):
     assert flags == {1: False, 2: False, 3: True, 4: False, 5: False}
     assert [r["rid"] for r in fences.fixed_fence(df, "height", 2.0).collect()] == [3]
     assert fences.adaptive_fence(df, "height").count() == 0
+
+
+def test_quantiles_compute_the_order_of_a_value_once(spark):
+    """Spark must not copy that long expression into filters below the join with the ranks."""
+    values = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None)], "g string, x double")
+    plan = exact_quantiles(values, "x", ["g"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LOG2") == 1
