@@ -68,3 +68,9 @@ def test_disguised_tokens(spark):
             assert r["d"] and r["v"] is None
         else:
             assert not r["d"] and r["v"] == r["s"].strip(" ")
+
+
+def test_usual_and_odd_spellings_of_one_number(spark):
+    texts = ["1234.5", "$1,234.5", " $ 1,234.50 ", "1,2,34.5", "1234.5%", "(1,234.5)"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [tuple(r) for r in df.select(parse_numeric_text("s"), parse_numeric_text("s", "strip")).collect()] == [(1234.5, 1234.5)] * 6
