@@ -135,8 +135,8 @@ def find_licenses(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     ``labels`` (from notices too; both sorted arrays) and ``score`` (the highest containment;
     1 where a phrase stands; 0 if nothing was found), one row per input row.
 
-    Null and empty texts have no words. Rows that repeat an id share the notices found in
-    any of them. Rows without an id get phrases only. Other columns are not read.
+    Null and empty texts have no words. Each row is judged by its own text, also where ids
+    repeat or are missing. Other columns are not read.
     """
     work = Workspace(docs.sparkSession, "licenses")
     spark = docs.sparkSession
@@ -149,14 +149,16 @@ def find_licenses(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     # A block without any telling word can match no template, unless some template has none.
     telling = sorted(set(TELLING).intersection(vocabulary)) if all(set(TELLING) & set(t.words) for t in known) else vocabulary
     step = max((t.length for t in known), default=1)
-    source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    # Notices are joined back by id and text, as null fields of a struct are equal to each other.
+    digests = [F.xxhash64(F.lit(seed), F.col(text_col)).alias(name) for seed, name in ((1, "a"), (2, "b"))]
+    source = docs.select(F.struct(F.col(id_col).alias("id"), *digests).alias("doc"), F.col(text_col).alias("text"))
 
     def stretches(words: Column) -> Column:
         starts = F.transform(positions(F.ceil(F.size(words) / step).cast("int")), lambda i: i * step)
         likely = F.filter(starts, lambda i: F.arrays_overlap(F.slice(words, i + 1, 2 * step), F.lit(telling)))
         return F.transform(likely, lambda i: F.struct(i.alias("block"), F.slice(words, i + 1, 2 * step).alias("stretch")))
 
-    cut = source.where("doc IS NOT NULL").select("doc", F.inline(let(plain_words(F.col("text")), stretches)))
+    cut = source.select("doc", F.inline(let(plain_words(F.col("text")), stretches)))
     blocks = work.keep(cut.withColumn("words", F.array_intersect("stretch", F.lit(vocabulary))), "blocks")
     held = match_templates(blocks, wanted, containment).drop("label", "share").join(F.broadcast(wanted), "template").select(
         "doc", "label", (_closest(F.col("stretch"), F.col("words"), F.col("length")) / F.size("words")).alias("share"))
@@ -168,7 +170,7 @@ def find_licenses(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     places, base = F.col("r.places"), F.sort_array(F.array_distinct(F.col("r.places.label")))
     none = F.array().cast("array<string>")
     return scanned.join(notices, "doc", "left").select(
-        F.col("doc").alias(id_col), F.col("r.n_words").alias("n_words"), F.size(places).cast("bigint").alias("n_base"),
+        F.col("doc.id").alias(id_col), F.col("r.n_words").alias("n_words"), F.size(places).cast("bigint").alias("n_base"),
         F.array_min(F.col("r.places.place")).alias("first_word"), F.array_max(F.col("r.places.place")).alias("last_word"),
         base.alias("base_labels"), F.sort_array(F.array_union(base, F.coalesce("found", none))).alias("labels"),
         F.when(F.size(places) > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))

@@ -3,7 +3,7 @@
 import random
 
 from tablescrub.llm.chat import collapse_conversations
-from tablescrub.llm.licenses import find_licenses, match_templates
+from tablescrub.llm.licenses import TEMPLATES, find_licenses, match_templates
 from tablescrub.llm.page_text import extract_text
 
 
@@ -42,6 +42,14 @@ def test_notices_wrapped_over_lines(spark):
     assert _labels(spark, [f + bsd for f in filler]) == [["bsd"]] * 6 and _labels(spark, [f + mpl for f in filler]) == [["mpl"]] * 6
 
 
+def test_each_row_gets_the_notices_of_its_own_text(spark):
+    isc, bsd = (dict(TEMPLATES)[label] for label in ("isc", "bsd"))
+    rows = [(None, isc), (None, bsd), (1, isc), (1, "Nothing of the kind."), (None, None), (2, bsd), (2, bsd)]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "labels").collect()
+    assert sorted((r.doc_id or 0, r.labels) for r in got) == [
+        (0, []), (0, ["bsd"]), (0, ["isc"]), (1, []), (1, ["isc"]), (2, ["bsd"]), (2, ["bsd"])]
+
+
 def test_similar_notices_are_told_apart(spark):
     cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
     assert _labels(spark, ["Released under the Apache License.", cc.format(""), cc.format("-ShareAlike"), cc.format("-NonCommercial"),
