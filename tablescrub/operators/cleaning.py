@@ -1,8 +1,7 @@
 """Cleaning: real and disguised missing values, numbers stored as text.
 
-The whole cleaning of a table is one profiling aggregate (which text columns are
-numeric) followed by one fused projection and filter, so it reads the input
-twice and shuffles nothing.
+The whole cleaning of a table parses every number once into a stored table. What fails to
+parse there tells which text columns are numeric; the rest is a filter. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from tablescrub.functions.numeric import string_columns
 from tablescrub.functions.text import (NULL_SENTINEL, nullify_disguised, parse_numeric_text,
                                         trim_spaces)
 from tablescrub.operators.keys import quoted
+from tablescrub.session import stored
 
 # A text column becomes numeric when strictly less than this share of its values fail to parse.
 PROMOTE_BELOW = 0.3
@@ -83,11 +83,15 @@ def numeric_text_profile(df: DataFrame, columns: Sequence[str] | None = None, *,
         return df.sparkSession.createDataFrame(
             [], "col_name string, n_values bigint, n_failed bigint, fail_share double, promote boolean")
     # Parsed in a projection, where common subexpressions of the parse are computed once.
-    failed = df.select(*[parse_numeric_text(F.col(quoted(c)), mode).isNull().alias(f"_p{i}")
-                          for i, c in enumerate(cols)])
+    return _profile_of_parsed(df.select(*[parse_numeric_text(F.col(quoted(c)), mode).alias(f"_p{i}") for i, c in enumerate(cols)]),
+                              cols, threshold)
+
+
+def _profile_of_parsed(parsed: DataFrame, cols: Sequence[str], threshold: float) -> DataFrame:
+    """The profile of ``cols``, whose parsed values are ``_p0, _p1, ..``, null where they failed."""
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.count_if(F.col(f"_p{i}")).alias(f"_f{i}") for i in range(len(cols))]
-    row = failed.agg(*aggs)
+    aggs += [F.count_if(F.col(f"_p{i}").isNull()).alias(f"_f{i}") for i in range(len(cols))]
+    row = parsed.agg(*aggs)
     cells = F.explode(F.array(*[
         F.struct(F.lit(c).alias("col_name"), F.lit(i).alias("_pos"), F.col(f"_f{i}").alias("n_failed"))
         for i, c in enumerate(cols)]))
@@ -116,9 +120,15 @@ def clean_table(df: DataFrame, *, numeric_text: Sequence[str] | None = None,
     dropped. With ``require_numeric``, a listed column that is not mostly numeric is
     an error rather than left as text.
     """
-    no_nulls = drop_null_rows(df)
     candidates = list(numeric_text) if numeric_text is not None else string_columns(df)
-    profile = numeric_text_profile(no_nulls, candidates, mode=mode, threshold=threshold).collect() if candidates else []
+    if not candidates:
+        return drop_null_rows(nullify_disguised_columns(df))
+    # The text itself is only needed for columns that may stay text.
+    texts = [c for c in df.columns if not (require_numeric and c in candidates)]
+    numbers = {c: f"_p{i}" for i, c in enumerate(candidates)}
+    parsed = stored(drop_null_rows(df).select(*map(quoted, texts), *[
+        parse_numeric_text(F.col(quoted(c)), mode).alias(p) for c, p in numbers.items()]), "parsed")
+    profile = _profile_of_parsed(parsed, candidates, threshold).collect()
     # A table without complete rows has no value that fails, so it stops nothing.
     promote = [r["col_name"] for r in profile if r["promote"] or (require_numeric and r["fail_share"] is None)]
     if require_numeric:
@@ -126,11 +136,9 @@ def clean_table(df: DataFrame, *, numeric_text: Sequence[str] | None = None,
         if missing:
             raise ValueError(f"columns with {threshold:.0%} or more unparsable values: {missing}")
     other_text = [c for c in string_columns(df) if c not in promote]
-    repaired = df.withColumns({
-        **{c: parse_numeric_text(F.col(quoted(c)), mode) for c in promote},
-        **{c: nullify_disguised(F.col(quoted(c))) for c in other_text},
-    })
-    return drop_null_rows(repaired)
+    return drop_null_rows(parsed.select(*[
+        F.col(numbers[c]).alias(c) if c in promote else nullify_disguised(F.col(quoted(c))).alias(c) if c in other_text else F.col(quoted(c))
+        for c in df.columns]))
 
 
 def trimmed_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from tablescrub.functions.numeric import nan_to_null
 from tablescrub.functions.text import as_col, code_point_length
 from tablescrub.operators.fences import adaptive_fence
 from tablescrub.operators.keys import join_on_keys, quoted, settled, with_group_keys
+from tablescrub.session import stored
 
 BINS = 50
 
@@ -33,24 +34,32 @@ def attach_frequency(df: DataFrame, column: str, *, keys: Sequence[str] = (),
     counts are broadcast, so rows do not meet on hot values either; beyond it, adaptive
     execution splits them. Each row counts ``weight`` times where that column is named.
     """
-    group = list(keys) + [column]
-    counts = (df.where(F.col(quoted(column)).isNotNull()).groupBy(*[quoted(k) for k in group])
-              .agg(F.sum(F.col(quoted(weight)) if weight else F.lit(1)).alias(count_col)))
-    return join_on_keys(df.where(F.col(quoted(column)).isNotNull()), settled(counts), group)
+    counts = _value_counts(df, column, keys, count_col, weight)
+    return join_on_keys(df.where(F.col(quoted(column)).isNotNull()), settled(counts), [*keys, column])
+
+
+def _value_counts(df: DataFrame, column: str, keys: Sequence[str], count_col: str, weight: str | None) -> DataFrame:
+    return (df.where(F.col(quoted(column)).isNotNull()).groupBy(*[quoted(k) for k in [*keys, column]])
+            .agg(F.sum(F.col(quoted(weight)) if weight else F.lit(1)).alias(count_col)))
 
 
 def length_outliers(df: DataFrame, column: str, *, keys: Sequence[str] = (),
                     length_col: str = "length") -> DataFrame:
     """Rows whose text length is outside the adaptive fence; adds ``length`` and ``t``."""
     with_len = df.withColumn(length_col, code_point_length(F.col(quoted(column))))
-    return adaptive_fence(with_len, F.col(quoted(length_col)), keys=keys)
+    return adaptive_fence(with_len, F.col(quoted(length_col)), keys=keys, few_values=True)
 
 
 def frequency_outliers(df: DataFrame, column: str, *, keys: Sequence[str] = (),
                        count_col: str = "n_same", weight: str | None = None) -> DataFrame:
-    """Rows whose value is unusually rare (lower side of the fence on row-weighted counts)."""
-    counted = attach_frequency(df, column, keys=keys, count_col=count_col, weight=weight)
-    return adaptive_fence(counted, F.col(count_col), keys=keys, side="left", weight=weight)
+    """Rows whose value is unusually rare (lower side of the fence on row-weighted counts).
+
+    The fence is worked out on the counts, of which each stands for as many rows, so rows
+    are joined to the rare values only.
+    """
+    counts = stored(_value_counts(df, column, keys, count_col, weight), "value_counts")
+    rare = adaptive_fence(counts, F.col(quoted(count_col)), keys=keys, side="left", weight=count_col, few_values=True)
+    return join_on_keys(df.where(F.col(quoted(column)).isNotNull()), settled(rare), [*keys, column])
 
 
 def bin_expression(x: Column, lo: Column, hi: Column, bins: int = BINS) -> Column:

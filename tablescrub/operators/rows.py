@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescrub.operators.keys import quoted
-from tablescrub.session import checkpoint_root
+from tablescrub.session import stored
 
 ROW_ID = "rid"
 
@@ -16,16 +16,15 @@ def with_row_id(df: DataFrame, rid: str = ROW_ID, key: str | None = None) -> Dat
     """Give every row a stable ``rid``.
 
     With ``key``, that column is the id. Otherwise ids are generated once with
-    ``monotonically_increasing_id`` and the table is checkpointed, so that every
-    later action sees the same ids (a generated id recomputed after a lost
-    executor could otherwise change).
+    ``monotonically_increasing_id`` and the table is stored, so that every later action
+    sees the same ids (a generated id recomputed after a lost executor could otherwise
+    change) and reads only the columns it needs.
     """
     if key is not None:
         return df.withColumn(rid, F.col(quoted(key)).cast("long"))
     if rid in df.columns:
         return df
-    checkpoint_root(df.sparkSession)
-    return df.withColumn(rid, F.monotonically_increasing_id()).checkpoint(eager=True)
+    return stored(df.withColumn(rid, F.monotonically_increasing_id()), "numbered_rows")
 
 
 def select_by_role(df: DataFrame, rid: str = ROW_ID) -> dict[str, list[str]]:

@@ -3,6 +3,7 @@
 import pytest
 
 from tablescrub.operators import cleaning, profile
+from tablescrub.operators.rows import with_row_id
 
 
 def test_null_is_a_category_only_where_there_are_few(spark):
@@ -39,3 +40,17 @@ def test_profiles(spark):
     assert [tuple(r) for r in profile.disguised_null_profile(df, ["s"]).collect()] == [("s", 7, 1, 1, 3)]
     assert [tuple(r) for r in profile.approx_distinct_counts(df, ["s"]).collect()] == [("s", 5)]
     assert {(r.s, r.n_rows) for r in profile.value_counts(df, "s").collect()} == {("a", 2), (" None ", 1), (None, 1), ("é", 1), ("Z", 1), (" a", 1)}
+
+
+def test_numbers_are_parsed_once(spark):
+    df = spark.createDataFrame([(1, "$1,200", "ann"), (2, "(7)", "bob")], "id long, amount string, name string")
+    cleaned = cleaning.clean_table(df, numeric_text=["amount"])
+    assert sorted(map(tuple, cleaned.collect())) == [(1, 1200.0, "ann"), (2, 7.0, "bob")]
+    # Whoever reads the cleaned rows finds numbers there, and no text to parse.
+    assert "RLIKE" not in cleaned._jdf.queryExecution().toString()
+
+
+def test_numbered_rows_are_read_by_column(spark):
+    numbered = with_row_id(spark.createDataFrame([("a", 1.0), ("a", 1.0)], "s string, x double"))
+    assert len({r.rid for r in numbered.collect()}) == 2
+    assert "ReadSchema: struct<rid:bigint>" in numbered.select("rid")._jdf.queryExecution().toString()

@@ -37,3 +37,10 @@ def test_attach_frequency_drops_nulls(spark):
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "A ")], "rid bigint, v string")
     got = {r["rid"]: r["n_same"] for r in detectors.attach_frequency(df, "v").collect()}
     assert got == {1: 2, 2: 2, 4: 1}
+
+
+def test_rows_are_joined_to_rare_values_only(spark):
+    df = spark.createDataFrame([("a", "b")[i % 50 == 0] for i in range(200)], "string").toDF("v")
+    rare = detectors.frequency_outliers(df, "v")
+    assert {(r["v"], r["n_same"]) for r in rare.collect()} == {("b", 4)} and rare.count() == 4
+    assert rare._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
