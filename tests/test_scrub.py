@@ -30,6 +30,12 @@ def test_both_removals(spark, scratch):
     assert 9001 not in {r.rid for r in alone.collect()}
 
 
+def test_second_removal_reads_its_own_columns_only(spark):
+    df = spark.createDataFrame(_rows(), "rid long, a double, b double, c double, note string").withColumn(
+        "note", F.raise_error(F.lit("this column is not needed")).cast("string"))
+    assert 9001 in {r.rid for r in pipelines.multivariate_findings(df, "rid", ["b", "c"]).collect()}
+
+
 def test_one_dimensional_clusters_are_never_worse_than_seeded_fits():
     cost = lambda x, w, c: float(w @ ((x[:, None] - np.asarray(c)) ** 2).min(1))
     for seed in range(20):
