@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablescrub.operators import clustering, findings, landing
 from tablescrub.operators.rows import with_row_id
 from tablescrub.plans import pipelines
-from tablescrub.session import committed, state_folder, work_folder
+from tablescrub.session import committed, state_folder, stored, work_folder
 from tablescrub.sources.tables import read_table
 
 # Service-request datasets and the positional layout of their files.
@@ -118,9 +118,9 @@ def _side_by_side(kept: DataFrame, names: dict[str, list[str]]) -> DataFrame:
     def value(i: int):
         return F.get(F.filter("values", lambda c: c["header"] == F.get("names", F.lit(i))), F.lit(0))["numbers"]
 
-    return named.select("rid", "dataset_id", *[
+    return stored(named.select("rid", "dataset_id", *[
         F.when(F.size("names") > i, value(i)).otherwise(0.0).alias(f"m{i}")
-        for i in range(max(map(len, names.values())))]).checkpoint()
+        for i in range(max(map(len, names.values())))]), "side_by_side")
 
 
 def run_batch_clean_detect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +134,11 @@ def run_batch_clean_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _files(spark, data_dir)
     judged = landing.judge_lines(files, _lines(spark, data_dir))
     kept = with_row_id(judged.where("fate = 'kept'").select("dataset_id", "header", "fields", "numbers", "numeric"), "rid")
-    cells = kept.select("rid", "dataset_id", "numeric", F.posexplode(F.arrays_zip("header", "fields", "numbers")).alias("at", "cell")).select(
+    cells = stored(kept.select("rid", "dataset_id", "numeric", F.posexplode(F.arrays_zip("header", "fields", "numbers")).alias("at", "cell")).select(
         "rid", F.to_json(F.struct("dataset_id", "cell.header")).alias("col_name"), F.col("cell.numbers").alias("x"),
-        F.col("cell.fields").alias("value"), F.array_contains("numeric", F.col("at")).alias("is_number")).checkpoint()
+        F.col("cell.fields").alias("value"), F.array_contains("numeric", F.col("at")).alias("is_number")), "cells")
     numbers, texts = cells.where("is_number").select("rid", "col_name", "x"), cells.where("NOT is_number").select("rid", "col_name", "value")
-    found = pipelines.number_findings(numbers, "rid").checkpoint()
+    found = stored(pipelines.number_findings(numbers, "rid"), "number_findings")
     votes = findings.vote(found).select("rid", "col_name", F.lit("vote").alias("method"), F.col("no_appeared").cast("double").alias("score"))
     flagged = [found, votes, pipelines.text_findings(texts, "rid")]
 

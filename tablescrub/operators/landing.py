@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescrub.functions.text import is_disguised_missing, parse_numeric_text, trim_spaces
-from tablescrub.operators.keys import broadcast_if_small
-from tablescrub.session import checkpoint_root, committed, list_dirs
+from tablescrub.operators.keys import settled
+from tablescrub.session import committed, list_dirs, stored
 
 BOM = "\ufeff"
 LINES_PER_PART = 1_000_000
@@ -172,23 +172,23 @@ def judge_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     column) and ``kept``. A column is numeric if under 30% of its fields fail to parse, over
     lines with all fields present. Lines of files without a header are malformed.
     """
-    checkpoint_root(files.sparkSession)
     whole = F.coalesce(F.col("actual_fields") == F.col("expected_fields"), F.lit(False))
     split = (classify_lines(lines).where("NOT blank").join(files.select("file_id", "dataset_id"), "file_id")
              .select("dataset_id", "file_id", "line_no", "header", split_fields(F.col("text")).alias("fields"), whole.alias("whole"))
-             .withColumn("filled", ~F.array_contains("fields", "")))
-    failed = F.count_if(parse_numeric_text(F.col("field")).isNull())
-    numeric = (split.where("whole AND filled").select("file_id", F.posexplode("fields").alias("at", "field"))
+             .withColumns({"filled": ~F.array_contains("fields", ""), "parsed": F.transform("fields", lambda f: parse_numeric_text(f))}))
+    split = stored(split, "parsed_lines")
+    failed = F.count_if(F.col("number").isNull())
+    numeric = (split.where("whole AND filled").select("file_id", F.posexplode("parsed").alias("at", "number"))
                .groupBy("file_id", "at").agg((10 * failed < 3 * F.count("*")).alias("numeric")).where("numeric")
-               .groupBy("file_id").agg(F.sort_array(F.collect_list("at")).alias("numeric"))).checkpoint()
+               .groupBy("file_id").agg(F.sort_array(F.collect_list("at")).alias("numeric")))
     columns = F.coalesce("numeric", F.array().cast("array<int>"))
-    judged = split.join(broadcast_if_small(numeric), "file_id", "left").withColumn("numeric", columns).withColumn(
-        "numbers", F.transform("fields", lambda f, i: F.when(F.array_contains("numeric", i), parse_numeric_text(f))))
+    judged = split.join(settled(numeric), "file_id", "left").withColumn("numeric", columns).withColumn(
+        "numbers", F.transform("parsed", lambda number, i: F.when(F.array_contains("numeric", i), number)))
     unparsable = F.exists("numeric", lambda i: F.get("numbers", i).isNull())
     disguised = F.exists(F.transform("fields", lambda f, i: ~F.array_contains("numeric", i) & is_disguised_missing(f)), lambda x: x)
     fate = (F.when(~F.col("whole"), "malformed").when(~F.col("filled"), "null").when(unparsable, "unparsable")
             .when(disguised, "disguised").otherwise("kept"))
-    return judged.select("dataset_id", "file_id", "line_no", "header", "fields", "numeric", "numbers", fate.alias("fate")).checkpoint()
+    return stored(judged.select("dataset_id", "file_id", "line_no", "header", "fields", "numeric", "numbers", fate.alias("fate")), "judged_lines")
 
 
 def account_for_files(files: DataFrame, lines: DataFrame, judged: DataFrame) -> DataFrame:

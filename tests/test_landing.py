@@ -32,6 +32,7 @@ def test_every_line_is_accounted_for(spark, scratch):
     got = {r.file_id: tuple(r)[2:] for r in landing.account_for_files(files, lines, judged).collect()}
     # lines, malformed, null, unparsable, disguised, kept, numeric columns
     assert got == {1: (7, 1, 1, 1, 1, 3, ["cost"]), 2: (1, 1, 0, 0, 0, 0, None), 3: (0, 0, 0, 0, 0, 0, []), 4: (0, 0, 0, 0, 0, 0, None)}
+    assert "ReadSchema: struct<fate:string>" in judged.select("fate")._jdf.queryExecution().toString()
     landing.write_clean_files(files, lines, judged, f"{scratch}/clean")
     written = {p.parts[-3]: p.read_text().splitlines() for p in Path(scratch, "clean").rglob("part-*.txt")}
     assert written == {"file_id=1": ["cost\tname", "1200.0\tann", "8.0\tcy", "9.0\tdee"], "file_id=3": ["only"]}
