@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tablescrub.llm.storage import Workspace
 from tablescrub.operators.graph import connected_components
+from tablescrub.operators.keys import broadcast_if_small
 
 SEED = 42
 _HALF_BITS, _CODE_BITS, _CHECKS = 32, 31, 5
@@ -120,7 +121,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     known = nodes.where("node IS NOT NULL")
     edges = work.keep(links(known, max_distance), "links")
     components = connected_components(known, edges)
-    groups = work.keep(nodes.join(components, "node", "left").select("print", "component"), "groups")
-    return prints.join(groups, "print").select(
+    n_prints = nodes.count()
+    groups = work.keep(nodes.join(broadcast_if_small(components, n_rows=n_prints), "node", "left").select("print", "component"), "groups")
+    return prints.join(broadcast_if_small(groups, n_rows=n_prints), "print").select(
         F.col("doc").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"))

@@ -6,6 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tablescrub.llm.simhash import fingerprint, links, near_duplicates
+from tablescrub.operators.keys import BROADCAST_MAX_ROWS
 
 
 def _slow_fingerprint(text, k=3):
@@ -57,3 +58,11 @@ def test_copies_of_fingerprints_are_never_broadcast(spark):
     prints = spark.range(100).select(F.xxhash64("id").alias("print"), F.col("id").alias("node"))
     plan = links(prints, 3)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_groups_of_many_fingerprints_are_never_broadcast(spark):
+    """A table with a row for each fingerprint grows with the documents, however small its files are."""
+    found = near_duplicates(spark.range(BROADCAST_MAX_ROWS + 1000).selectExpr("id AS doc_id", "string(id) AS text"))
+    assert found.where("component_id <= doc_id").count() == BROADCAST_MAX_ROWS + 1000
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tablescrub.operators import geo
 from tablescrub.operators.geo import EARTH_RADIUS_KM, dbscan_points
+from tablescrub.operators.graph import connected_components
+from tablescrub.operators.keys import BROADCAST_MAX_ROWS
 
 
 def _km(a, b):
@@ -123,3 +125,14 @@ def test_summary_counts_clusters_and_noise(spark):
     labelled = spark.createDataFrame([(0, True), (0, False), (3, True), (-1, False), (-1, False)], "cluster_id long, is_core boolean")
     assert tuple(geo.dbscan_summary(labelled, 9).first()) == (9, 4, 5, 2, 2, 2)
     assert tuple(geo.dbscan_summary(labelled.limit(0), 2).first()) == (2, 2, 0, 0, 0, 0)
+
+
+def test_components_of_a_large_graph_are_never_broadcast(spark):
+    """Threes of neighbouring numbers; there are more edges than may be sent to every executor."""
+    nodes = spark.range(2 * BROADCAST_MAX_ROWS).select(F.col("id").alias("node"))
+    edges = nodes.where("node % 3 > 0").selectExpr("node AS src", "node - 1 AS dst")
+    found = connected_components(nodes, edges)
+    rows = found.collect()
+    assert len(rows) == 2 * BROADCAST_MAX_ROWS and all(r.component == r.node - r.node % 3 for r in rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
