@@ -121,6 +121,13 @@ def test_neighbour_pairs_equal_all_distances(spark):
     assert all(abs(v[2] - _km(*k)) < 1e-6 for k, v in found.items())
 
 
+def test_sites_are_copied_only_where_neighbours_can_be(spark):
+    """Joined by shuffle, the pairs need a row on disk for each copy; most of the 27 cells around a site hold none."""
+    rng = random.Random(7)
+    sites = spark.createDataFrame([(rng.uniform(-89, 89), rng.uniform(-180, 180), 1) for _ in range(500)], "lat double, lon double, weight long")
+    assert geo._copied_to_cells(sites, 2 / EARTH_RADIUS_KM).count() < 500 * 18
+
+
 def test_summary_counts_clusters_and_noise(spark):
     labelled = spark.createDataFrame([(0, True), (0, False), (3, True), (-1, False), (-1, False)], "cluster_id long, is_core boolean")
     assert tuple(geo.dbscan_summary(labelled, 9).first()) == (9, 4, 5, 2, 2, 2)
